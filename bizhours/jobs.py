@@ -17,12 +17,14 @@ from bizhours.operators import filters as FL
 from bizhours.operators import percentiles as P
 from bizhours.operators import quality as Q
 from bizhours.operators import schedule as SC
+from bizhours.plans import ingest as I
 from bizhours.plans import reports as R
 from bizhours.schemas import CITY_KEYS, DAYS, PERCENTILE_FRACTIONS, POSTAL_KEYS
 from bizhours.sinks import csv as CSV
 from bizhours.sinks.storage import fresh_dir
 from bizhours.sources import json_lines as J
 from bizhours.sources.tables import flatten_week, load_listings, load_reviews, read_table
+from bizhours.streaming import jobs as ST
 
 LISTING_COLUMNS = ["business_id", "is_open", *POSTAL_KEYS]
 
@@ -350,3 +352,82 @@ def write_reports_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
         fmt="parquet",
     )
 
+
+
+# Ingest and quarantine
+
+
+def _ingest(spark: SparkSession, data_dir: str, table: str, kind: str) -> tuple[str, str]:
+    out = fresh_dir(spark, f"ingest-{kind}")
+    table_dir, quarantine_dir = f"{out}/table", f"{out}/quarantine"
+    I.ingest_lines(read_table(spark, data_dir, table), kind, table_dir, quarantine_dir)
+    return table_dir, quarantine_dir
+
+
+def ingest_business_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the raw listing lines into a typed table (broken lines quarantined); returns the table."""
+    table_dir, _ = _ingest(spark, data_dir, "business_lines", "listing")
+    return I.read_ingested(spark, "listing", table_dir)
+
+
+def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Loads the raw review lines into a typed table (broken lines quarantined); returns the table."""
+    table_dir, _ = _ingest(spark, data_dir, "review_lines", "review")
+    return I.read_ingested(spark, "review", table_dir)
+
+
+def quarantine_business_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every broken line of the raw listing lines with the reason it was rejected."""
+    _, quarantine_dir = _ingest(spark, data_dir, "business_lines", "listing")
+    return I.read_quarantine(spark, quarantine_dir)
+
+
+def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every broken line of the raw review lines with the reason it was rejected."""
+    _, quarantine_dir = _ingest(spark, data_dir, "review_lines", "review")
+    return I.read_quarantine(spark, quarantine_dir)
+
+
+# Streaming
+
+
+def table_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Stored table ``name`` read as a file stream, whether it is one Parquet file or a folder."""
+    path = f"{data_dir.rstrip('/')}/{name}.parquet"
+    batch = spark.read.parquet(path)
+    files = batch.inputFiles()
+    single_file = len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+    if single_file:
+        return ST.stream_table(spark, data_dir, batch.schema, glob=f"{name}.parquet")
+    return ST.stream_table(spark, path, batch.schema)
+
+
+def stream_coolness_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the review table into running positive cool vote totals; returns the final table."""
+    work = fresh_dir(spark, "stream-coolness")
+    ST.stream_coolness_totals(table_stream(spark, data_dir, "review"), f"{work}/totals", f"{work}/checkpoint")
+    return ST.read_totals(spark, f"{work}/totals")
+
+
+def stream_coolest_closed_sunday(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams reviews against the listing table, keeping Sunday-closed winners; returns them."""
+    work = fresh_dir(spark, "stream-coolest")
+    reviews = table_stream(spark, data_dir, "review").select("review_id", "business_id", "cool")
+    ST.stream_coolest_closed_sunday(load_listings(spark, data_dir), reviews, f"{work}/tables", f"{work}/checkpoint")
+    return ST.read_winners(spark, f"{work}/tables")
+
+
+def stream_open_counts_2100(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams the listing table into per-city counts open at 21:00; returns the final table."""
+    work = fresh_dir(spark, "stream-open-counts")
+    ST.stream_open_counts(table_stream(spark, data_dir, "business"), f"{work}/counts", f"{work}/checkpoint", "21:00")
+    return ST.read_open_counts(spark, f"{work}/counts")
+
+
+def stream_review_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Streams raw review lines into a typed table and a quarantine; returns the table."""
+    work = fresh_dir(spark, "stream-review-lines")
+    ST.stream_review_lines_ingest(
+        table_stream(spark, data_dir, "review_lines"), f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint"
+    )
+    return ST.read_review_table(spark, f"{work}/table")

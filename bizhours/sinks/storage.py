@@ -1,12 +1,14 @@
 """Where jobs keep what they write when no output folder is given, and Parquet outputs.
 
 Scratch space comes from the cluster: the shared folder named by ``spark.checkpoint.dir`` (or set
-with ``SparkContext.setCheckpointDir``). It is never a machine-local temporary folder, which
-executors on other machines could not see.
+with ``SparkContext.setCheckpointDir``). Only a session running in local mode, where every
+executor shares one machine, gets a fresh local folder when none is configured; on a cluster a
+missing setting is an error, never a machine-local temporary folder.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +20,9 @@ def shared_dir(spark: SparkSession) -> str:
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
         configured = sc.getCheckpointDir()
+    if not configured and sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="bizhours-"))
+        configured = sc.getCheckpointDir()
     if not configured:
         raise RuntimeError("no shared folder: set spark.checkpoint.dir to a folder every executor can reach")
     return configured.rstrip("/")
