@@ -34,9 +34,14 @@ def distinct_listings(listings: DataFrame, *cols: str) -> DataFrame:
     return listings.select("business_id", *cols).dropDuplicates(["business_id"])
 
 
-def join_coolness(listings: DataFrame, totals: DataFrame, keys: Sequence[str] = POSTAL_KEYS) -> DataFrame:
-    """Inner join of listings (one per id) to their vote totals; either side without a partner vanishes."""
-    return distinct_listings(listings, *keys).join(totals, on="business_id", how="inner")
+def join_coolness(listings: DataFrame, totals: DataFrame, keys: Sequence[str] = POSTAL_KEYS, distinct: bool = True) -> DataFrame:
+    """Inner join of listings to their vote totals; either side without a partner vanishes.
+
+    With ``distinct`` each listing id appears once; the de-duplication shuffles on the id, so the
+    join that follows reuses that partitioning.
+    """
+    side = distinct_listings(listings, *keys) if distinct else listings.select("business_id", *keys)
+    return side.join(totals, on="business_id", how="inner")
 
 
 def candidate_scores(candidates: DataFrame, reviews: DataFrame, keys: Sequence[str] = POSTAL_KEYS) -> DataFrame:
@@ -57,8 +62,13 @@ def top_per_group(df: DataFrame, keys: Sequence[str], member: str, score: str) -
 
 
 def coolest_business(listings: DataFrame, reviews: DataFrame, keys: Sequence[str] = POSTAL_KEYS) -> DataFrame:
-    """Per group, the listing of the given set whose reviews carry the most positive cool votes."""
-    scores = candidate_scores(listings, reviews, keys)
+    """Per group, the listing of the given set whose reviews carry the most positive cool votes.
+
+    Repeated listing rows are copies, so they only repeat an (id, score) pair, which the arg-max
+    ignores: no de-duplication shuffle is needed.
+    """
+    joined = join_coolness(listings, coolness_totals(reviews), keys, distinct=False)
+    scores = joined.select(*keys, "business_id", F.col("cool_total").alias("cool_count"))
     return top_per_group(scores, keys, "business_id", "cool_count")
 
 
@@ -76,7 +86,7 @@ def coolest_closed_each_day(listings: DataFrame, reviews: DataFrame, keys: Seque
     """
     keys = list(keys)
     listed = trading_with_hours(listings).select("business_id", *keys, *[F.col("hours").getField(d).isNull().alias(f"_closed_{d}") for d in DAYS])
-    scored = join_coolness(listed, coolness_totals(reviews), [*keys, *[f"_closed_{d}" for d in DAYS]])
+    scored = join_coolness(listed, coolness_totals(reviews), [*keys, *[f"_closed_{d}" for d in DAYS]], distinct=False)
     days = F.array(*[F.when(F.col(f"_closed_{d}"), F.lit(d)) for d in DAYS])
     per_day = scored.select(*keys, F.explode(days).alias("day"), "business_id", F.col("cool_total").alias("cool_count"))
     per_day = per_day.where(F.col("day").isNotNull())

@@ -75,10 +75,8 @@ def open_counts_half_hourly(listings: DataFrame, keys: Sequence[str] = ("state",
     base = trading_with_hours(listings)
     events = []
     for d in DAYS:
-        e = F.col("hours").getField(d)
-        o = S.opening_key(e)
-        c = S.closing_key(e)
-        usable = S.has_two_parts(e) & o.isNotNull() & c.isNotNull() & (o != c)
+        o, c = S.open_interval(F.col("hours").getField(d))
+        usable = o.isNotNull() & (o != c)
         start = _slot_of(o)
         end = F.when(c > o, _slot_of(c)).otherwise(F.lit(HALF_HOURS))
         live = usable & (start < end)

@@ -35,6 +35,14 @@ CASES = [
     ("", None, None, "12:00", False),
     ("-9:0-17:0", None, "09:00", "12:00", False),
     ("24:0-2:0", "24:00", "02:00", "21:00", False),
+    ("9:0-17:0\n", "09:00", None, "12:00", False),
+    ("9:0\n-17:0", None, "17:00", "12:00", False),
+    ("9:0-\n", "09:00", None, "12:00", False),
+    ("-", None, None, "12:00", False),
+    ("--9:0", None, None, "12:00", False),
+    ("9:0-17:0---", "09:00", "17:00", "12:00", True),
+    ("123:0-17:0", None, "17:00", "12:00", False),
+    ("9:123-17:0", None, "17:00", "12:00", False),
 ]
 
 
@@ -52,7 +60,7 @@ def test_entry(spark, entry, opening, closing, at, is_open):
 @pytest.mark.parametrize(
     "text, hhmm",
     [("9:0", "09:00"), ("9:30:", "09:30"), ("09:00", "09:00"), ("25:99", "25:99"), ("9", None), ("9:0:0", None),
-     ("100:0", None), ("a:b", None), (" 9:0", None), ("noon", None), ("", None), ("٩:٠", None), ("9:00::", "09:00")],
+     ("100:0", None), ("a:b", None), (" 9:0", None), ("noon", None), ("", None), ("٩:٠", None), ("9:00::", "09:00"), ("9:0\n", None), ("9:0-", None)],
 )
 def test_normalize_time(spark, text, hhmm):
     df = spark.createDataFrame([(text,)], "t string")
