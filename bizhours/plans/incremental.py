@@ -18,7 +18,7 @@ from bizhours.streaming.jobs import TOTALS
 
 
 def merged_batches(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Names of the batches merged so far, with the version each produced."""
+    """Names of the batches merged so far, with the version each produced (one row per merge)."""
     return snapshots.log(spark, store_dir).select(F.col("note").alias("batch"), "version")
 
 
@@ -28,10 +28,10 @@ def merge_batch(reviews: DataFrame, store_dir: str, batch: str) -> bool:
     Returns False, changing nothing, when ``batch`` was merged before.
     """
     spark = reviews.sparkSession
-    done = merged_batches(spark, store_dir).where(F.col("batch") == batch).limit(1).count() > 0
-    if done:
+    logged = [(r["batch"], r["version"]) for r in merged_batches(spark, store_dir).collect()]
+    if any(name == batch for name, _ in logged):
         return False
-    previous_version = snapshots.latest_version(spark, store_dir)
+    previous_version = max((v for _, v in logged), default=None)
     version = 1 if previous_version is None else previous_version + 1
     previous = snapshots.read(spark, store_dir, TOTALS, previous_version)
     added = coolness_totals(reviews)
