@@ -313,7 +313,7 @@ def write_percentiles_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes the opening percentiles as one CSV per fraction and reads them back."""
     out = fresh_dir(spark, "percentiles-csv")
     pct = R.report_opening_percentiles(load_listings(spark, data_dir))
-    names = R.write_percentile_outputs(pct, "opening", PERCENTILE_FRACTIONS, out)
+    names = list(R.write_percentile_outputs(pct, "opening", PERCENTILE_FRACTIONS, out))
     parts = [R.read_output(spark, out, n).select(F.lit(n).alias("file"), "*") for n in names]
     result = parts[0]
     for p in parts[1:]:

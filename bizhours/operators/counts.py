@@ -73,16 +73,21 @@ def open_counts_half_hourly(listings: DataFrame, keys: Sequence[str] = ("state",
     """
     keys = list(keys)
     base = trading_with_hours(listings)
-    events = []
+    intervals = []
     for d in DAYS:
         o, c = S.open_interval(F.col("hours").getField(d))
+        intervals += [o.alias(f"_o_{d}"), c.alias(f"_c_{d}")]
+    keyed = base.select(*keys, *intervals)
+    events = []
+    for d in DAYS:
+        o, c = F.col(f"_o_{d}"), F.col(f"_c_{d}")
         usable = o.isNotNull() & (o != c)
         start = _slot_of(o)
         end = F.when(c > o, _slot_of(c)).otherwise(F.lit(HALF_HOURS))
         live = usable & (start < end)
         events.append(F.struct(F.lit(d).alias("day"), start.alias("slot"), F.lit(1).alias("delta"), live.alias("live")))
         events.append(F.struct(F.lit(d).alias("day"), end.alias("slot"), F.lit(-1).alias("delta"), (live & (end < HALF_HOURS)).alias("live")))
-    exploded = base.select(*keys, F.inline(F.array(*events))).where(F.col("live") & (F.col("slot") < HALF_HOURS))
+    exploded = keyed.select(*keys, F.inline(F.array(*events))).where(F.col("live") & (F.col("slot") < HALF_HOURS))
     event_rows = exploded.select(
         *keys, "slot", *[F.when(F.col("day") == d, F.col("delta")).otherwise(0).alias(d) for d in DAYS]
     )

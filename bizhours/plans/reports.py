@@ -14,7 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -78,15 +78,25 @@ FORMATS: dict[str, tuple[Writer, Reader]] = {
 }
 
 
-def write_percentile_outputs(pct: DataFrame, which: str, ps, out_dir: str, fmt: str = "csv") -> list[str]:
-    """One output per fraction, named ``<which>-<p>``, holding that fraction's rows without ``p``."""
+def write_counted(writer: Writer, df: DataFrame, path: str) -> int:
+    """Write ``df`` with ``writer`` and return how many rows it wrote, counted by the write itself."""
+    seen = Observation()
+    writer(df.observe(seen, F.count(F.lit(1)).alias("rows")), path)
+    return int(seen.get["rows"])
+
+
+def write_percentile_outputs(pct: DataFrame, which: str, ps, out_dir: str, fmt: str = "csv") -> dict[str, int]:
+    """One output per fraction, named ``<which>-<p>``, holding that fraction's rows without ``p``.
+
+    Returns the rows written per output name.
+    """
     writer, _ = FORMATS[fmt]
-    names = []
+    written = {}
     for p in ps:
         name = percentile_output_name(which, p)
-        writer(pct.where(F.col("p") == F.lit(float(p))).select(*PERCENTILE_SCHEMA.fieldNames()), f"{out_dir}/{name}")
-        names.append(name)
-    return names
+        rows = pct.where(F.col("p") == F.lit(float(p))).select(*PERCENTILE_SCHEMA.fieldNames())
+        written[name] = write_counted(writer, rows, f"{out_dir}/{name}")
+    return written
 
 
 def read_output(spark: SparkSession, out_dir: str, name: str, fmt: str = "csv") -> DataFrame:
@@ -114,19 +124,17 @@ def write_reports(listings: DataFrame, reviews: DataFrame, out_dir: str, fmt: st
     pct = None
     try:
         pct = opening_and_closing_percentiles(reporting, POSTAL_KEYS, ps).persist(StorageLevel.MEMORY_AND_DISK)
-        names = []
+        written = {}
         for which in ("opening", "closing"):
-            names += write_percentile_outputs(pct.where(F.col("which") == which), which, ps, out_dir, fmt)
-        writer(report_open_at_2100(reporting), f"{out_dir}/{OPEN_COUNTS_OUTPUT}")
-        names.append(OPEN_COUNTS_OUTPUT)
-        writer(report_coolest_closed_sunday(reporting, reviews), f"{out_dir}/{WINNERS_OUTPUT}")
-        names.append(WINNERS_OUTPUT)
+            written.update(write_percentile_outputs(pct.where(F.col("which") == which), which, ps, out_dir, fmt))
+        written[OPEN_COUNTS_OUTPUT] = write_counted(writer, report_open_at_2100(reporting), f"{out_dir}/{OPEN_COUNTS_OUTPUT}")
+        winners = report_coolest_closed_sunday(reporting, reviews)
+        written[WINNERS_OUTPUT] = write_counted(writer, winners, f"{out_dir}/{WINNERS_OUTPUT}")
     finally:
         if pct is not None:
             pct.unpersist()
         reporting.unpersist()
-    counts = [(n, read_output(spark, out_dir, n, fmt).count()) for n in names]
-    return spark.createDataFrame(counts, "output string, rows bigint")
+    return spark.createDataFrame(list(written.items()), "output string, rows bigint")
 
 
 def run_reports(listing_lines: DataFrame, review_lines: DataFrame, out_dir: str, fmt: str = "csv") -> DataFrame:
