@@ -431,3 +431,16 @@ def stream_review_lines_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         table_stream(spark, data_dir, "review_lines"), f"{work}/table", f"{work}/quarantine", f"{work}/checkpoint"
     )
     return ST.read_review_table(spark, f"{work}/table")
+
+
+# Further schedule views
+
+
+def weekly_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minutes each listing is open per weekday and over the week."""
+    return SC.weekly_open_minutes(load_listings(spark, data_dir))
+
+
+def schedule_error_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per state and city, how many present day entries cannot be used, and their share."""
+    return SC.schedule_error_rate(load_listings(spark, data_dir), CITY_KEYS)

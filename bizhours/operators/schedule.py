@@ -92,3 +92,44 @@ def unusable_entry_count() -> F.Column:
     for f in flags[1:]:
         total = total + f
     return total
+
+
+# Minutes in a day.
+DAY_MINUTES = 1440
+
+
+def _first_minute_at_or_after(key: F.Column) -> F.Column:
+    """Index of the first minute of the day whose time key is at least ``key`` (1440 if none)."""
+    hh = F.floor(key / 100)
+    mm = key % 100
+    minute = F.when(mm < 60, hh * 60 + mm).otherwise((hh + 1) * 60)
+    return F.least(minute, F.lit(DAY_MINUTES)).cast("int")
+
+
+def open_minutes(entry: F.Column) -> F.Column:
+    """Minutes of the day during which a listing with this entry is open under the open-at rule.
+
+    Counts exactly the minutes ``t`` of 00:00-23:59 for which the open-at test holds: from the
+    opening time up to the closing time, or up to midnight when the closing time is earlier.
+    """
+    o, c = S.open_interval(entry)
+    start = _first_minute_at_or_after(o)
+    end = F.when(c > o, _first_minute_at_or_after(c)).when(c < o, F.lit(DAY_MINUTES)).otherwise(start)
+    return F.coalesce(F.greatest(end - start, F.lit(0)), F.lit(0)).cast("int")
+
+
+def weekly_open_minutes(listings: DataFrame) -> DataFrame:
+    """Per listing id with hours: minutes open on each weekday and over the whole week."""
+    per_day = [open_minutes(_day(d)).alias(d) for d in DAYS]
+    days = _distinct_listings(listings.where(F.col("hours").isNotNull())).select("business_id", *per_day)
+    total = sum((F.col(d) for d in DAYS[1:]), F.col(DAYS[0]))
+    return days.select("business_id", *DAYS, total.cast("int").alias("week"))
+
+
+def schedule_error_rate(listings: DataFrame, keys) -> DataFrame:
+    """Per group of listing rows with hours: present day entries, unusable ones, and their share."""
+    present = sum((F.when(_day(d).isNotNull(), 1).otherwise(0) for d in DAYS[1:]), F.when(_day(DAYS[0]).isNotNull(), 1).otherwise(0))
+    rows = listings.where(F.col("hours").isNotNull()).select(*keys, present.alias("_present"), unusable_entry_count().alias("_bad"))
+    agg = rows.groupBy(*keys).agg(F.sum("_present").cast("bigint").alias("entries"), F.sum("_bad").cast("bigint").alias("unusable"))
+    share = F.when(F.col("entries") > 0, F.col("unusable") / F.col("entries"))
+    return agg.select(*keys, "entries", "unusable", share.alias("unusable_share"))

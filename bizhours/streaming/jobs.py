@@ -13,6 +13,7 @@ only the keys it changed, and a hot key is combined map-side within the batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -86,9 +87,11 @@ def stream_coolest_closed_sunday(listings: DataFrame, reviews: DataFrame, work_d
 
     ``listings`` is a fixed listing frame; ``reviews`` a stream. Each micro-batch upserts the
     changed candidates' scores, then recomputes the winners of only the postal codes it touched.
+    The candidate listings are computed once and kept for the run instead of being re-read by
+    every micro-batch of the stream-static join.
     """
     candidates = trading_with_hours(listings).where(closed_on("sunday")).select("business_id", *POSTAL_KEYS)
-    candidates = candidates.dropDuplicates(["business_id"])
+    candidates = candidates.dropDuplicates(["business_id"]).persist(StorageLevel.MEMORY_AND_DISK)
     votes = reviews.where((F.col("cool") > 0) & F.col("business_id").isNotNull()).select("business_id", "cool")
     scores = (
         votes.join(candidates, on="business_id", how="inner")
@@ -108,7 +111,10 @@ def stream_coolest_closed_sunday(listings: DataFrame, reviews: DataFrame, work_d
         winners = top_per_group(affected, POSTAL_KEYS, "business_id", "cool_count")
         snapshots.upsert(winners.select(*WINNERS.fieldNames()), winners_dir, POSTAL_KEYS, batch_id)
 
-    _run(scores, "update", on_batch, checkpoint_dir)
+    try:
+        _run(scores, "update", on_batch, checkpoint_dir)
+    finally:
+        candidates.unpersist()
 
 
 def read_winners(spark: SparkSession, work_dir: str) -> DataFrame:
