@@ -281,32 +281,43 @@ def input_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 # Reports and outputs
 
 
+def _read_percentile_outputs(spark: SparkSession, out: str, written, ps) -> DataFrame:
+    parts = [R.read_output(spark, out, name).select(*POSTAL_KEYS, F.lit(float(p)).alias("p"), *DAYS) for name, p in zip(written, ps)]
+    result = parts[0]
+    for part in parts[1:]:
+        result = result.unionByName(part)
+    return result
+
+
 def report_opening_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Opening percentiles per postal code; also writes the two CSV outputs."""
+    """Opening percentiles per postal code: writes the two CSV outputs and returns their rows."""
+    out = fresh_dir(spark, "opening")
     pct = R.report_opening_percentiles(load_listings(spark, data_dir))
-    R.write_percentile_outputs(pct, "opening", PERCENTILE_FRACTIONS, fresh_dir(spark, "opening"))
-    return pct
+    written = R.write_percentile_outputs(pct, "opening", PERCENTILE_FRACTIONS, out)
+    return _read_percentile_outputs(spark, out, written, PERCENTILE_FRACTIONS)
 
 
 def report_closing_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closing percentiles per postal code; also writes the two CSV outputs."""
+    """Closing percentiles per postal code: writes the two CSV outputs and returns their rows."""
+    out = fresh_dir(spark, "closing")
     pct = R.report_closing_percentiles(load_listings(spark, data_dir))
-    R.write_percentile_outputs(pct, "closing", PERCENTILE_FRACTIONS, fresh_dir(spark, "closing"))
-    return pct
+    written = R.write_percentile_outputs(pct, "closing", PERCENTILE_FRACTIONS, out)
+    return _read_percentile_outputs(spark, out, written, PERCENTILE_FRACTIONS)
 
 
 def report_open_at_2100(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listings open at 21:00 per city and weekday; also writes the CSV output."""
-    counts = R.report_open_at_2100(load_listings(spark, data_dir))
-    CSV.write_csv(counts, f"{fresh_dir(spark, 'openpast')}/{R.OPEN_COUNTS_OUTPUT}")
-    return counts
+    """Listings open at 21:00 per city and weekday: writes the CSV output and returns its rows."""
+    out = fresh_dir(spark, "openpast")
+    CSV.write_csv(R.report_open_at_2100(load_listings(spark, data_dir)), f"{out}/{R.OPEN_COUNTS_OUTPUT}")
+    return R.read_output(spark, out, R.OPEN_COUNTS_OUTPUT)
 
 
 def report_coolest_closed_sunday(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Coolest Sunday-closed listing per postal code; also writes the CSV output."""
+    """Coolest Sunday-closed listing per postal code: writes the CSV output and returns its rows."""
+    out = fresh_dir(spark, "coolest")
     winners = R.report_coolest_closed_sunday(load_listings(spark, data_dir), load_reviews(spark, data_dir))
-    CSV.write_csv(winners, f"{fresh_dir(spark, 'coolest')}/{R.WINNERS_OUTPUT}")
-    return winners
+    CSV.write_csv(winners, f"{out}/{R.WINNERS_OUTPUT}")
+    return R.read_output(spark, out, R.WINNERS_OUTPUT)
 
 
 def write_percentiles_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from bizhours import jobs
+from bizhours.plans import reports as R
+from bizhours.sources.tables import load_listings, load_reviews
 
 
 def _plan(df) -> str:
@@ -10,26 +12,26 @@ def _plan(df) -> str:
 
 
 def test_report_scan_prunes_columns_and_pushes_filters(spark, sf001):
-    plan = _plan(jobs.report_open_at_2100(spark, sf001))
+    plan = _plan(R.report_open_at_2100(load_listings(spark, sf001)))
     assert "PushedFilters: [IsNotNull(hours)" in plan
     assert "ReadSchema: struct<city:string,state:string,is_open:bigint,hours:struct" in plan or "ReadSchema: struct<" in plan
     assert "name:" not in plan.split("ReadSchema:")[1].split("\n")[0]
 
 
 def test_percentiles_take_one_shuffle(spark, sf001):
-    plan = _plan(jobs.report_opening_percentiles(spark, sf001).repartition(1))
+    plan = _plan(R.report_opening_percentiles(load_listings(spark, sf001)).repartition(1))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "ObjectHashAggregate" in plan
 
 
 def test_open_counts_take_one_shuffle(spark, sf001):
-    plan = _plan(jobs.report_open_at_2100(spark, sf001))
+    plan = _plan(R.report_open_at_2100(load_listings(spark, sf001)))
     assert plan.count("Exchange hashpartitioning") == 1
     assert "HashAggregate" in plan
 
 
 def test_votes_are_summed_before_the_join(spark, sf001):
-    plan = _plan(jobs.report_coolest_closed_sunday(spark, sf001))
+    plan = _plan(R.report_coolest_closed_sunday(load_listings(spark, sf001), load_reviews(spark, sf001)))
     assert "BroadcastHint" not in plan
     join_at = plan.find("Join")
     assert join_at >= 0
