@@ -61,7 +61,8 @@ def write_version(snapshot: DataFrame, table_dir: str, version: int, note: str =
     """Write a complete snapshot as ``version`` and log it."""
     spark = snapshot.sparkSession
     snapshot.write.mode("overwrite").parquet(_data_dir(table_dir, version))
-    spark.createDataFrame([(int(version), note)], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(_log_dir(table_dir))
+    entry = spark.range(1, numPartitions=1).select(F.lit(int(version)).cast("bigint").alias("version"), F.lit(note).cast("string").alias("note"))
+    entry.write.mode("append").parquet(_log_dir(table_dir))
 
 
 def upsert(changes: DataFrame, table_dir: str, keys: Sequence[str], version: int) -> None:
