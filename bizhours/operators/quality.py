@@ -31,9 +31,15 @@ def review_counts_by_business(reviews: DataFrame) -> DataFrame:
 
 
 def orphan_review_votes(listings: DataFrame, reviews: DataFrame) -> DataFrame:
-    """Reviewed business ids that no listing row has, with the reviews and votes a join loses."""
-    ids = listings.select("business_id").where(F.col("business_id").isNotNull())
-    return review_counts_by_business(reviews).join(ids, on="business_id", how="left_anti")
+    """Reviewed business ids that no listing row has, with the reviews and votes a join loses.
+
+    Reviews are summed per id first and then outer-joined to the distinct listing ids, keeping
+    the ids without a partner. An anti-join here would be pushed below the aggregate by the
+    optimizer and shuffle every review row, hot listings included, before any combining.
+    """
+    ids = listings.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(F.lit(True).alias("_listed"))
+    joined = review_counts_by_business(reviews).join(ids, on="business_id", how="left_outer")
+    return joined.where(F.col("_listed").isNull()).select("business_id", "reviews", "positive_cool")
 
 
 # Names of the checks, in report order.

@@ -85,34 +85,37 @@ def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
 def stream_coolest_closed_sunday(listings: DataFrame, reviews: DataFrame, work_dir: str, checkpoint_dir: str) -> None:
     """Maintain the per-postal-code coolest Sunday-closed listing as reviews stream in.
 
-    ``listings`` is a fixed listing frame; ``reviews`` a stream. Each micro-batch upserts the
-    changed candidates' scores, then recomputes the winners of only the postal codes it touched.
-    The candidate listings are computed once and kept for the run instead of being re-read by
-    every micro-batch of the stream-static join.
+    ``listings`` is a fixed listing frame; ``reviews`` a stream. Positive votes are summed per
+    business id in the state store first, so a listing that draws a tenth of all reviews is
+    combined within each micro-batch before anything is joined. Each micro-batch then joins only
+    the totals it changed to the candidate listings (computed once and kept for the run), upserts
+    those candidates' scores, and recomputes the winners of only the postal codes it touched.
     """
     candidates = trading_with_hours(listings).where(closed_on("sunday")).select("business_id", *POSTAL_KEYS)
     candidates = candidates.dropDuplicates(["business_id"]).persist(StorageLevel.MEMORY_AND_DISK)
-    votes = reviews.where((F.col("cool") > 0) & F.col("business_id").isNotNull()).select("business_id", "cool")
-    scores = (
-        votes.join(candidates, on="business_id", how="inner")
-        .groupBy("business_id", *POSTAL_KEYS)
+    totals = (
+        reviews.where((F.col("cool") > 0) & F.col("business_id").isNotNull())
+        .groupBy("business_id")
         .agg(F.sum("cool").cast("bigint").alias("cool_count"))
-        .select(*POSTAL_KEYS, "business_id", "cool_count")
     )
     scores_dir, winners_dir = f"{work_dir}/scores", f"{work_dir}/winners"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        snapshots.upsert(batch, scores_dir, ["business_id"], batch_id)
-        touched = batch.select(*POSTAL_KEYS).distinct()
-        current = snapshots.read(spark, scores_dir, SCORES, batch_id)
-        cond = [current[k].eqNullSafe(touched[k]) for k in POSTAL_KEYS]
-        affected = current.join(touched, on=cond, how="left_semi")
-        winners = top_per_group(affected, POSTAL_KEYS, "business_id", "cool_count")
-        snapshots.upsert(winners.select(*WINNERS.fieldNames()), winners_dir, POSTAL_KEYS, batch_id)
+        changed = batch.join(candidates, on="business_id", how="inner").select(*SCORES.fieldNames()).persist()
+        try:
+            snapshots.upsert(changed, scores_dir, ["business_id"], batch_id)
+            touched = changed.select(*POSTAL_KEYS).distinct()
+            current = snapshots.read(spark, scores_dir, SCORES, batch_id)
+            cond = [current[k].eqNullSafe(touched[k]) for k in POSTAL_KEYS]
+            affected = current.join(touched, on=cond, how="left_semi")
+            winners = top_per_group(affected, POSTAL_KEYS, "business_id", "cool_count")
+            snapshots.upsert(winners.select(*WINNERS.fieldNames()), winners_dir, POSTAL_KEYS, batch_id)
+        finally:
+            changed.unpersist()
 
     try:
-        _run(scores, "update", on_batch, checkpoint_dir)
+        _run(totals, "update", on_batch, checkpoint_dir)
     finally:
         candidates.unpersist()
 
