@@ -26,14 +26,15 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--format", choices=["csv", "parquet"], default="csv")
     args = parser.parse_args(argv)
 
-    builder = SparkSession.builder.appName("bizhours-reports")
-    spark = builder.getOrCreate()
+    started_here = SparkSession.getActiveSession() is None
+    spark = SparkSession.builder.appName("bizhours-reports").getOrCreate()
     try:
         out = args.output_dir or fresh_dir(spark, "reports")
         for row in run_reports_from_files(spark, args.input_dir, out, args.format).collect():
             print(f"{out}/{row['output']}\t{row['rows']}")
     finally:
-        spark.stop()
+        if started_here:
+            spark.stop()
 
 
 if __name__ == "__main__":

@@ -41,3 +41,16 @@ def test_votes_are_summed_before_the_join(spark, sf001):
 def test_top_three_limits_rows_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.top3_coolest_per_postal_code(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_orphan_reviews_are_combined_before_meeting_listing_ids(spark, sf001):
+    plan = _plan(jobs.orphan_review_votes(spark, sf001))
+    join_at = plan.find("Join")
+    assert join_at >= 0 and "LeftAnti" not in plan
+    assert "partial_count" in plan[join_at:]
+
+
+def test_no_side_is_forced_to_broadcast(spark, sf001):
+    for job in (jobs.coolest_business, jobs.join_coolness, jobs.coolest_closed_each_day, jobs.orphan_review_votes):
+        logical = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+        assert "broadcast" not in logical.lower()
