@@ -17,6 +17,11 @@ from bizhours.streaming import snapshots
 from bizhours.streaming.jobs import TOTALS
 
 
+def create_store(spark: SparkSession, store_dir: str) -> None:
+    """Prepare a totals store for merges; harmless on a store that already has merges."""
+    snapshots.create(spark, store_dir)
+
+
 def merged_batches(spark: SparkSession, store_dir: str) -> DataFrame:
     """Names of the batches merged so far, with the version each produced (one row per merge)."""
     return snapshots.log(spark, store_dir).select(F.col("note").alias("batch"), "version")

@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from bizhours.functions import schedule as S
 from bizhours.operators.coolness import top_per_group
 from bizhours.operators.filters import closed_on, trading_with_hours
+from bizhours.plans.ingest import QUARANTINE
 from bizhours.schemas import CITY_KEYS, DAYS, POSTAL_KEYS, REVIEW_RECORD
 from bizhours.sources import json_lines as J
 from bizhours.sources.tables import listings_from_table
@@ -75,6 +76,7 @@ def stream_coolness_totals(reviews: DataFrame, table_dir: str, checkpoint_dir: s
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         snapshots.upsert(batch, table_dir, ["business_id"], batch_id)
 
+    snapshots.create(reviews.sparkSession, table_dir)
     _run(totals, "update", on_batch, checkpoint_dir)
 
 
@@ -114,6 +116,8 @@ def stream_coolest_closed_sunday(listings: DataFrame, reviews: DataFrame, work_d
         finally:
             changed.unpersist()
 
+    for table in (scores_dir, winners_dir):
+        snapshots.create(reviews.sparkSession, table)
     try:
         _run(totals, "update", on_batch, checkpoint_dir)
     finally:
@@ -138,6 +142,7 @@ def stream_open_counts(business: DataFrame, table_dir: str, checkpoint_dir: str,
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         snapshots.upsert(batch, table_dir, CITY_KEYS, batch_id)
 
+    snapshots.create(business.sparkSession, table_dir)
     _run(counts, "update", on_batch, checkpoint_dir)
 
 
@@ -149,7 +154,8 @@ def stream_review_lines_ingest(lines: DataFrame, table_dir: str, quarantine_dir:
     """Append the valid lines of a stream of raw review lines to a typed table, broken ones to quarantine.
 
     Each micro-batch writes into its own ``batch_id=<n>`` folder of both outputs, replaced if it
-    exists, so a replayed batch overwrites its own rows instead of adding them again.
+    exists, so a replayed batch overwrites its own rows instead of adding them again. An empty
+    ``batch_id=-1`` folder gives both outputs their schema before the first batch arrives.
     """
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
@@ -160,18 +166,16 @@ def stream_review_lines_ingest(lines: DataFrame, table_dir: str, quarantine_dir:
         finally:
             parsed.unpersist()
 
+    spark = lines.sparkSession
+    spark.createDataFrame([], REVIEW_RECORD).write.mode("append").parquet(f"{table_dir}/batch_id=-1")
+    spark.createDataFrame([], QUARANTINE).write.mode("append").parquet(f"{quarantine_dir}/batch_id=-1")
     _run(lines.select(value_col), "append", on_batch, checkpoint_dir)
 
 
 def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:
     """Rows of a table appended batch by batch, without the batch folder column."""
     with_batch = T.StructType(schema.fields + [T.StructField("batch_id", T.LongType())])
-    try:
-        return spark.read.schema(with_batch).parquet(table_dir).drop("batch_id")
-    except Exception as e:
-        if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], schema)
-        raise
+    return spark.read.schema(with_batch).parquet(table_dir).drop("batch_id")
 
 
 def read_review_table(spark: SparkSession, table_dir: str) -> DataFrame:

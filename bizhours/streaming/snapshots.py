@@ -30,6 +30,11 @@ def _log_dir(table_dir: str) -> str:
     return f"{table_dir}/log"
 
 
+def create(spark: SparkSession, table_dir: str) -> None:
+    """Make sure the table's log exists (an empty append), so readers never meet a missing path."""
+    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(_log_dir(table_dir))
+
+
 def log(spark: SparkSession, table_dir: str) -> DataFrame:
     """Logged versions of the table (empty if none)."""
     try:
