@@ -23,7 +23,7 @@ from bizhours.schemas import CITY_KEYS, DAYS, PERCENTILE_FRACTIONS, POSTAL_KEYS
 from bizhours.sinks import csv as CSV
 from bizhours.sinks.storage import fresh_dir
 from bizhours.sources import json_lines as J
-from bizhours.sources.tables import flatten_week, load_listings, load_reviews, read_table
+from bizhours.sources.tables import flatten_week, listings_from_table, load_listings, load_reviews, read_table
 from bizhours.streaming import jobs as ST
 
 LISTING_COLUMNS = ["business_id", "is_open", *POSTAL_KEYS]
@@ -455,3 +455,9 @@ def weekly_open_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
 def schedule_error_rate_by_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per state and city, how many present day entries cannot be used, and their share."""
     return SC.schedule_error_rate(load_listings(spark, data_dir), CITY_KEYS)
+
+
+def open_counts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listings open at 21:00 per category and weekday."""
+    listings = listings_from_table(read_table(spark, data_dir, "business"), "categories")
+    return N.open_counts_by_category(listings, "21:00")

@@ -102,3 +102,18 @@ def open_counts_half_hourly(listings: DataFrame, keys: Sequence[str] = ("state",
         half_hour_label(F.col("slot")).alias("t"),
         *[F.sum(d).over(w).cast("bigint").alias(d) for d in DAYS],
     )
+
+
+def categories_of(categories: F.Column) -> F.Column:
+    """Distinct category names of a comma-and-space separated list; empty names are dropped."""
+    names = F.array_distinct(F.split(categories, ", ", -1))
+    return F.filter(names, lambda n: n != "")
+
+
+def open_counts_by_category(listings: DataFrame, t: str = "21:00") -> DataFrame:
+    """Per category and weekday, how many trading listings with hours are open at ``t``.
+
+    ``listings`` carries a ``categories`` column; a listing counts once in each of its categories.
+    """
+    per_category = trading_with_hours(listings).select("hours", F.explode(categories_of(F.col("categories"))).alias("category"))
+    return count_open_at(per_category, ["category"], t)

@@ -18,11 +18,11 @@ def trading_flag(is_open) -> F.Column:
     return F.col(is_open) != 0 if isinstance(is_open, str) else is_open != 0
 
 
-def listings_from_table(business: DataFrame) -> DataFrame:
+def listings_from_table(business: DataFrame, *extra: str) -> DataFrame:
     """Listing frame from a stored business table: id, trading flag, keys and a lower-case week.
 
     ``hours`` stays null when the stored hours are null; a present week keeps its null days.
-    The stored day fields may be spelled in any case.
+    The stored day fields may be spelled in any case. ``extra`` columns are carried along.
     """
     hours_fields = {f.name.lower(): f.name for f in business.schema["hours"].dataType.fields}
     week = F.struct(*[F.col("hours").getField(hours_fields[d]).alias(d) if d in hours_fields else F.lit(None).cast("string").alias(d) for d in DAYS])
@@ -33,6 +33,7 @@ def listings_from_table(business: DataFrame) -> DataFrame:
         "city",
         "postal_code",
         F.when(F.col("hours").isNotNull(), week).alias("hours"),
+        *extra,
     )
 
 
