@@ -1,20 +1,25 @@
 """Structured Streaming jobs that keep report tables up to date as rows arrive.
 
 Each job reads a table as a file stream (any number of micro-batches, rows in any order; no row
-is dropped for its age, so there is no watermark), keeps progress in a checkpoint folder, and
-after every micro-batch upserts its result table as a new snapshot named by the batch id (see
-:mod:`bizhours.streaming.snapshots`). A restart resumes from the checkpoint: a batch that was
-cut short is replayed with the same id and rewrites the same snapshot, so rows are neither lost
-nor counted twice.
+is dropped for its age, so there is no watermark) and keeps progress in a checkpoint folder.
+Jobs with keyed results upsert their table after every micro-batch as a new snapshot named by
+the batch id (see :mod:`bizhours.streaming.snapshots`); the line ingest writes each micro-batch
+into its own folder. A restart resumes from the checkpoint: a batch that was cut short is
+replayed with the same id and rewrites the same snapshot or folder, so rows are neither lost nor
+counted twice.
 
 Running totals live in Spark's state store (``update`` output mode), so each micro-batch emits
 only the keys it changed, and a hot key is combined map-side within the batch.
+
+Without a ``trigger`` a job processes everything available now and returns when done; with one
+(for example ``{"processingTime": "1 minute"}``) it returns the running query.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -50,22 +55,19 @@ def stream_table(spark: SparkSession, source_dir: str, schema: T.StructType, glo
     return reader.parquet(source_dir)
 
 
-def _run(query_df: DataFrame, output_mode: str, on_batch, checkpoint_dir: str) -> None:
-    """Run a streaming query over everything available now, then stop."""
-    query = (
-        query_df.writeStream.outputMode(output_mode)
-        .foreachBatch(on_batch)
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    exc = query.exception()
-    if exc is not None:
-        raise exc
+def _run(query_df: DataFrame, output_mode: str, on_batch, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
+    """Start a streaming query; without ``trigger``, run it over everything available now and wait."""
+    writer = query_df.writeStream.outputMode(output_mode).foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
+    query = writer.trigger(**(trigger or {"availableNow": True})).start()
+    if trigger is None:
+        query.awaitTermination()
+        exc = query.exception()
+        if exc is not None:
+            raise exc
+    return query
 
 
-def stream_coolness_totals(reviews: DataFrame, table_dir: str, checkpoint_dir: str) -> None:
+def stream_coolness_totals(reviews: DataFrame, table_dir: str, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
     """Maintain positive cool vote totals per business id from a stream of review rows."""
     totals = (
         reviews.where((F.col("cool") > 0) & F.col("business_id").isNotNull())
@@ -77,14 +79,16 @@ def stream_coolness_totals(reviews: DataFrame, table_dir: str, checkpoint_dir: s
         snapshots.upsert(batch, table_dir, ["business_id"], batch_id)
 
     snapshots.create(reviews.sparkSession, table_dir)
-    _run(totals, "update", on_batch, checkpoint_dir)
+    return _run(totals, "update", on_batch, checkpoint_dir, trigger)
 
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     return snapshots.read(spark, table_dir, TOTALS)
 
 
-def stream_coolest_closed_sunday(listings: DataFrame, reviews: DataFrame, work_dir: str, checkpoint_dir: str) -> None:
+def stream_coolest_closed_sunday(
+    listings: DataFrame, reviews: DataFrame, work_dir: str, checkpoint_dir: str, trigger: dict | None = None
+) -> StreamingQuery:
     """Maintain the per-postal-code coolest Sunday-closed listing as reviews stream in.
 
     ``listings`` is a fixed listing frame; ``reviews`` a stream. Positive votes are summed per
@@ -118,17 +122,19 @@ def stream_coolest_closed_sunday(listings: DataFrame, reviews: DataFrame, work_d
 
     for table in (scores_dir, winners_dir):
         snapshots.create(reviews.sparkSession, table)
-    try:
-        _run(totals, "update", on_batch, checkpoint_dir)
-    finally:
+    query = _run(totals, "update", on_batch, checkpoint_dir, trigger)
+    if trigger is None:
         candidates.unpersist()
+    return query
 
 
 def read_winners(spark: SparkSession, work_dir: str) -> DataFrame:
     return snapshots.read(spark, f"{work_dir}/winners", WINNERS)
 
 
-def stream_open_counts(business: DataFrame, table_dir: str, checkpoint_dir: str, t: str = "21:00") -> None:
+def stream_open_counts(
+    business: DataFrame, table_dir: str, checkpoint_dir: str, t: str = "21:00", trigger: dict | None = None
+) -> StreamingQuery:
     """Maintain per-city counts of trading listings with hours open at ``t`` from a listing stream.
 
     ``business`` is a stream of stored business rows.
@@ -143,14 +149,16 @@ def stream_open_counts(business: DataFrame, table_dir: str, checkpoint_dir: str,
         snapshots.upsert(batch, table_dir, CITY_KEYS, batch_id)
 
     snapshots.create(business.sparkSession, table_dir)
-    _run(counts, "update", on_batch, checkpoint_dir)
+    return _run(counts, "update", on_batch, checkpoint_dir, trigger)
 
 
 def read_open_counts(spark: SparkSession, table_dir: str) -> DataFrame:
     return snapshots.read(spark, table_dir, OPEN_COUNTS)
 
 
-def stream_review_lines_ingest(lines: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str, value_col: str = "value") -> None:
+def stream_review_lines_ingest(
+    lines: DataFrame, table_dir: str, quarantine_dir: str, checkpoint_dir: str, value_col: str = "value", trigger: dict | None = None
+) -> StreamingQuery:
     """Append the valid lines of a stream of raw review lines to a typed table, broken ones to quarantine.
 
     Each micro-batch writes into its own ``batch_id=<n>`` folder of both outputs, replaced if it
@@ -169,7 +177,7 @@ def stream_review_lines_ingest(lines: DataFrame, table_dir: str, quarantine_dir:
     spark = lines.sparkSession
     spark.createDataFrame([], REVIEW_RECORD).write.mode("append").parquet(f"{table_dir}/batch_id=-1")
     spark.createDataFrame([], QUARANTINE).write.mode("append").parquet(f"{quarantine_dir}/batch_id=-1")
-    _run(lines.select(value_col), "append", on_batch, checkpoint_dir)
+    return _run(lines.select(value_col), "append", on_batch, checkpoint_dir, trigger)
 
 
 def read_appended(spark: SparkSession, table_dir: str, schema: T.StructType) -> DataFrame:

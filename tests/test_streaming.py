@@ -88,3 +88,27 @@ def test_review_lines_stream_appends_each_line_once(spark, tmp_path):
     assert got.count() == 26
     assert got.where(F.col("review_id") == "r1").count() == 2
     assert spark.read.parquet(quarantine).count() == 2
+
+
+def test_open_counts_stream_keeps_running_with_a_trigger(spark, tmp_path):
+    from bizhours.sources.tables import listings_from_table
+
+    # made-up stored business rows, written as two files of the source folder
+    rows = [("a", 1, "S", "C", "P", ("9:0-22:0", None, None, None, None, None, None)),
+            ("b", 1, "S", "C", "P", ("21:0-1:0", None, None, None, None, None, None)),
+            ("c", None, "S", "D", "P", ("9:0-22:0", None, None, None, None, None, None)),
+            ("d", 1, "S", "D", "P", ("9:0-10:0", None, None, None, None, None, None)),
+            ("e", 1, "S", "E", "P", None)]
+    schema = "business_id string, is_open bigint, state string, city string, postal_code string, hours struct<Monday:string,Tuesday:string,Wednesday:string,Thursday:string,Friday:string,Saturday:string,Sunday:string>"
+    source, table, ckpt = str(tmp_path / "src"), str(tmp_path / "tbl"), str(tmp_path / "ckpt")
+    os.makedirs(source)
+    _write_parts(spark, [rows[:2], rows[2:]], source, schema)
+    stored_schema = spark.createDataFrame([], schema).schema
+    query = ST.stream_open_counts(ST.stream_table(spark, source, stored_schema), table, ckpt, trigger={"processingTime": "1 second"})
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted((r["city"], r["monday"]) for r in ST.read_open_counts(spark, table).collect())
+    batch = R.report_open_at_2100(listings_from_table(spark.createDataFrame(rows, schema)))
+    assert got == sorted((r["city"], r["monday"]) for r in batch.collect()) == [("C", 2), ("D", 0)]
