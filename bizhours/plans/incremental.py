@@ -27,16 +27,24 @@ def merged_batches(spark: SparkSession, store_dir: str) -> DataFrame:
     return snapshots.log(spark, store_dir).select(F.col("note").alias("batch"), "version")
 
 
-def merge_batch(reviews: DataFrame, store_dir: str, batch: str) -> bool:
+def read_ledger(spark: SparkSession, store_dir: str) -> dict[str, int]:
+    """Merged batch names and the version each produced (one small row per merge)."""
+    return {r["batch"]: int(r["version"]) for r in merged_batches(spark, store_dir).collect()}
+
+
+def merge_batch(reviews: DataFrame, store_dir: str, batch: str, ledger: dict[str, int] | None = None) -> bool:
     """Add the positive cool votes of one batch of review rows to the stored totals.
 
-    Returns False, changing nothing, when ``batch`` was merged before.
+    Returns False, changing nothing, when ``batch`` was merged before. A caller that is the
+    store's only writer may pass the ledger it read once (see :func:`read_ledger`); it is kept up
+    to date here, which saves reading the log before every merge.
     """
     spark = reviews.sparkSession
-    logged = [(r["batch"], r["version"]) for r in merged_batches(spark, store_dir).collect()]
-    if any(name == batch for name, _ in logged):
+    if ledger is None:
+        ledger = read_ledger(spark, store_dir)
+    if batch in ledger:
         return False
-    previous_version = max((v for _, v in logged), default=None)
+    previous_version = max(ledger.values(), default=None)
     version = 1 if previous_version is None else previous_version + 1
     previous = snapshots.read(spark, store_dir, TOTALS, previous_version)
     added = coolness_totals(reviews)
@@ -45,6 +53,7 @@ def merge_batch(reviews: DataFrame, store_dir: str, batch: str) -> bool:
         (F.coalesce(F.col("cool_total"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).cast("bigint").alias("cool_total"),
     )
     snapshots.write_version(merged, store_dir, version, note=batch)
+    ledger[batch] = version
     return True
 
 
