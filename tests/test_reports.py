@@ -164,3 +164,17 @@ def test_rollup_levels_add_up(spark):
     assert out[("all", None, None)] == 4
     assert out[("state", "A", None)] == 2 and out[("city", "A", "x")] == 1
     assert out[("city", None, None)] == 1 and out[("state", None, None)] == 1
+
+
+def test_open_counts_by_category(spark):
+    rows = [
+        ("a", True, "Pizza, Pizza, Cafe", {"monday": "20:0-23:0"}),
+        ("b", True, "Cafe, , Bar", {"monday": "9:0-17:0"}),
+        ("c", True, None, {"monday": "20:0-23:0"}),
+        ("d", False, "Bar", {"monday": "20:0-23:0"}),
+        ("e", True, "Bar,Pub", {"monday": "21:0-2:0"}),
+    ]
+    listings = listings_df(spark, [listing(w, business_id=b, is_open=o) for b, o, _, w in rows])
+    categories = spark.createDataFrame([(b, c) for b, _, c, _ in rows], "business_id string, categories string")
+    out = {r["category"]: r["monday"] for r in N.open_counts_by_category(listings.join(categories, "business_id")).collect()}
+    assert out == {"Pizza": 1, "Cafe": 1, "Bar": 0, "Bar,Pub": 1}
