@@ -54,3 +54,12 @@ def test_no_side_is_forced_to_broadcast(spark, sf001):
     for job in (jobs.coolest_business, jobs.join_coolness, jobs.coolest_closed_each_day, jobs.orphan_review_votes):
         logical = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         assert "broadcast" not in logical.lower()
+
+
+def test_report_stages_stay_in_generated_code(spark, sf001):
+    listings = load_listings(spark, sf001)
+    for df in (R.report_open_at_2100(listings), jobs.open_counts_half_hourly(spark, sf001)):
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        aggregates = [line.lstrip(" :+-") for line in final.split("\n") if "HashAggregate" in line]
+        assert aggregates and all(line.startswith("*(") for line in aggregates), final
