@@ -120,7 +120,10 @@ def write_reports(listings: DataFrame, reviews: DataFrame, out_dir: str, fmt: st
         raise ValueError(f"unknown output format {fmt!r}; expected one of {sorted(FORMATS)}")
     spark = listings.sparkSession
     writer, _ = FORMATS[fmt]
-    reporting = trading_with_hours(listings).select("business_id", *POSTAL_KEYS, "hours").persist(StorageLevel.MEMORY_AND_DISK)
+    # Keep every column the reports filter on: a filter on a dropped column would make Spark
+    # rewrite the projection under it, and the cached rows would no longer be recognised.
+    reporting = trading_with_hours(listings).select("business_id", "is_open", *POSTAL_KEYS, "hours")
+    reporting = reporting.persist(StorageLevel.MEMORY_AND_DISK)
     pct = None
     try:
         pct = opening_and_closing_percentiles(reporting, POSTAL_KEYS, ps).persist(StorageLevel.MEMORY_AND_DISK)

@@ -63,3 +63,21 @@ def test_report_stages_stay_in_generated_code(spark, sf001):
         final = _plan(df).split("== Initial Plan ==")[0]
         aggregates = [line.lstrip(" :+-") for line in final.split("\n") if "HashAggregate" in line]
         assert aggregates and all(line.startswith("*(") for line in aggregates), final
+
+
+def test_batch_job_reports_read_the_cached_listings(spark, sf001, tmp_path):
+    from bizhours.plans import reports as R2
+
+    seen = []
+    original = R2.write_counted
+
+    def spy(writer, df, path):
+        seen.append(_plan(df))
+        return original(writer, df, path)
+
+    R2.write_counted = spy
+    try:
+        R2.write_reports(load_listings(spark, sf001), load_reviews(spark, sf001), str(tmp_path / "out"))
+    finally:
+        R2.write_counted = original
+    assert len(seen) == 6 and all("InMemoryTableScan" in plan for plan in seen)
