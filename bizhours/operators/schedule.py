@@ -106,22 +106,34 @@ def _first_minute_at_or_after(key: F.Column) -> F.Column:
     return F.least(minute, F.lit(DAY_MINUTES)).cast("int")
 
 
-def open_minutes(entry: F.Column) -> F.Column:
-    """Minutes of the day during which a listing with this entry is open under the open-at rule.
+def minutes_between(o: F.Column, c: F.Column) -> F.Column:
+    """Minutes of the day open for opening and closing keys of a usable entry (0 when null).
 
     Counts exactly the minutes ``t`` of 00:00-23:59 for which the open-at test holds: from the
     opening time up to the closing time, or up to midnight when the closing time is earlier.
     """
-    o, c = S.open_interval(entry)
     start = _first_minute_at_or_after(o)
     end = F.when(c > o, _first_minute_at_or_after(c)).when(c < o, F.lit(DAY_MINUTES)).otherwise(start)
     return F.coalesce(F.greatest(end - start, F.lit(0)), F.lit(0)).cast("int")
 
 
+def open_minutes(entry: F.Column) -> F.Column:
+    """Minutes of the day during which a listing with this entry is open under the open-at rule."""
+    return minutes_between(*S.open_interval(entry))
+
+
 def weekly_open_minutes(listings: DataFrame) -> DataFrame:
-    """Per listing id with hours: minutes open on each weekday and over the whole week."""
-    per_day = [open_minutes(_day(d)).alias(d) for d in DAYS]
-    days = _distinct_listings(listings.where(F.col("hours").isNotNull())).select("business_id", *per_day)
+    """Per listing id with hours: minutes open on each weekday and over the whole week.
+
+    Each day's opening and closing keys are projected once, so the per-day arithmetic stays
+    small enough for whole-stage code generation.
+    """
+    intervals = []
+    for d in DAYS:
+        o, c = S.open_interval(_day(d))
+        intervals += [o.alias(f"_o_{d}"), c.alias(f"_c_{d}")]
+    keyed = _distinct_listings(listings.where(F.col("hours").isNotNull())).select("business_id", *intervals)
+    days = keyed.select("business_id", *[minutes_between(F.col(f"_o_{d}"), F.col(f"_c_{d}")).alias(d) for d in DAYS])
     total = sum((F.col(d) for d in DAYS[1:]), F.col(DAYS[0]))
     return days.select("business_id", *DAYS, total.cast("int").alias("week"))
 
