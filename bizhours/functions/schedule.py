@@ -80,6 +80,11 @@ def has_two_parts(entry: Column | str) -> Column:
     return _col(entry).rlike(TWO_PARTS_PATTERN)
 
 
+def is_usable(entry: Column | str) -> Column:
+    """True when the entry has exactly two pieces and both are valid times; null for a null entry."""
+    return _col(entry).rlike(BOTH_PATTERN)
+
+
 def open_at(entry: Column | str, at_key: Column) -> Column:
     """Whether a listing with this day entry is open at the instant with time key ``at_key``.
 

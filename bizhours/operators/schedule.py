@@ -62,23 +62,20 @@ def schedule_parse_errors(listings: DataFrame) -> DataFrame:
     """Listing days whose raw entry cannot be fully used, with what could be read from it.
 
     An entry is unusable when its opening or closing time cannot be read or it does not split
-    into exactly two pieces.
+    into exactly two pieces, that is, unless it is two valid times; the details are worked out
+    only for the unusable entries.
     """
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(d).alias("day"),
-                _day(d).alias("schedule"),
-                S.format_time_key(S.opening_key(_day(d))).alias("opening"),
-                S.format_time_key(S.closing_key(_day(d))).alias("closing"),
-                S.has_two_parts(_day(d)).alias("two_parts"),
-            )
-            for d in DAYS
-        ]
-    )
+    rows = F.array(*[F.struct(F.lit(d).alias("day"), _day(d).alias("schedule")) for d in DAYS])
     laid_out = _distinct_listings(listings).select("business_id", F.inline(rows))
-    unusable = F.col("opening").isNull() | F.col("closing").isNull() | ~F.col("two_parts")
-    return laid_out.where(F.col("schedule").isNotNull() & unusable)
+    bad = laid_out.where(F.col("schedule").isNotNull() & ~S.is_usable("schedule"))
+    return bad.select(
+        "business_id",
+        "day",
+        "schedule",
+        S.format_time_key(S.opening_key("schedule")).alias("opening"),
+        S.format_time_key(S.closing_key("schedule")).alias("closing"),
+        S.has_two_parts("schedule").alias("two_parts"),
+    )
 
 
 def unusable_entry_count() -> F.Column:
@@ -86,8 +83,7 @@ def unusable_entry_count() -> F.Column:
     flags = []
     for d in DAYS:
         e = _day(d)
-        bad = S.opening_key(e).isNull() | S.closing_key(e).isNull() | ~S.has_two_parts(e)
-        flags.append(F.when(e.isNotNull() & bad, 1).otherwise(0))
+        flags.append(F.when(e.isNotNull() & ~S.is_usable(e), 1).otherwise(0))
     total = flags[0]
     for f in flags[1:]:
         total = total + f

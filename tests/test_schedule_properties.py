@@ -57,8 +57,11 @@ def test_expressions_follow_the_rules(spark, rows):
         S.format_time_key(S.closing_key("e")).alias("c"),
         S.has_two_parts("e").alias("two"),
         S.open_at(F.col("e"), S.time_key("t")).alias("open"),
+        S.is_usable("e").alias("usable"),
         S.normalize_time("e").alias("n"),
     ).collect()
     for r in got:
         assert (r["o"], r["c"], r["two"], r["open"]) == model(r["e"], r["t"]), (r["e"], r["t"])
         assert r["n"] == model_time(r["e"]), r["e"]
+        opening, closing, two, _ = model(r["e"], r["t"])
+        assert r["usable"] == (None if r["e"] is None else bool(two and opening and closing)), r["e"]
