@@ -96,6 +96,8 @@ def stream_coolest_closed_sunday(
     combined within each micro-batch before anything is joined. Each micro-batch then joins only
     the totals it changed to the candidate listings (computed once and kept for the run), upserts
     those candidates' scores, and recomputes the winners of only the postal codes it touched.
+    With a ``trigger`` the candidates stay cached while the returned query runs; unpersist them
+    (or clear the cache) after stopping it.
     """
     candidates = trading_with_hours(listings).where(closed_on("sunday")).select("business_id", *POSTAL_KEYS)
     candidates = candidates.dropDuplicates(["business_id"]).persist(StorageLevel.MEMORY_AND_DISK)
