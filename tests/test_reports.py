@@ -178,3 +178,19 @@ def test_open_counts_by_category(spark):
     categories = spark.createDataFrame([(b, c) for b, _, c, _ in rows], "business_id string, categories string")
     out = {r["category"]: r["monday"] for r in N.open_counts_by_category(listings.join(categories, "business_id")).collect()}
     assert out == {"Pizza": 1, "Cafe": 1, "Bar": 0, "Bar,Pub": 1}
+
+
+@pytest.mark.parametrize("partitions", [1, 7, 13])
+def test_reports_do_not_depend_on_partitioning(spark, odd, partitions):
+    from bizhours.sources.tables import load_listings, load_reviews
+
+    listings, reviews = load_listings(spark, odd), load_reviews(spark, odd)
+    shuffled_l = listings.repartition(partitions).sortWithinPartitions("city")
+    shuffled_r = reviews.repartition(partitions)
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.collect()), key=repr)
+
+    assert rows(R.report_opening_percentiles(shuffled_l)) == rows(R.report_opening_percentiles(listings))
+    assert rows(R.report_open_at_2100(shuffled_l)) == rows(R.report_open_at_2100(listings))
+    assert rows(R.report_coolest_closed_sunday(shuffled_l, shuffled_r)) == rows(R.report_coolest_closed_sunday(listings, reviews))
