@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bizhours.llm.exact_dedup import exact_duplicates
+from bizhours.llm.shingle_join import similar_documents
 from bizhours.llm.url_rules import judge_urls
 from bizhours.sources.tables import read_table
 
@@ -30,3 +31,8 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule and verdict of every page's address."""
     rules = spark.createDataFrame(PAGE_RULES, "host string, path string, verdict string")
     return judge_urls(read_table(spark, data_dir, "pages"), rules)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose three-word shingles overlap by nine tenths."""
+    return similar_documents(read_table(spark, data_dir, "documents"), words=3, percent=90)
