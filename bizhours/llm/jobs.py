@@ -6,11 +6,18 @@ Each function takes a ``SparkSession`` and the folder holding the tables (``docu
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from bizhours.llm import language_id
 from bizhours.llm.exact_dedup import exact_duplicates
 from bizhours.llm.shingle_join import similar_documents
+from bizhours.llm.source_mix import words_taken
+from bizhours.llm.token_ids import read_token_ids, write_token_ids
 from bizhours.llm.url_rules import judge_urls
+from bizhours.sinks.storage import fresh_dir
 from bizhours.sources.tables import read_table
 
 #: Host, path and verdict of the address rules that pages are judged by.
@@ -36,3 +43,26 @@ def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents whose three-word shingles overlap by nine tenths."""
     return similar_documents(read_table(spark, data_dir, "documents"), words=3, percent=90)
+
+
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in token files, read back from them.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    path = fresh_dir(spark, "token-ids")
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    write_token_ids(read_table(spark, data_dir, "documents"), path, tokenizer, end=2)
+    return read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of those with a label."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
+    model = language_id.train(docs.where(~F.col("held_out")))
+    return language_id.predict(docs.select("doc_id", "held_out", "text"), model)
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of all sources to their targets takes from each document."""
+    return words_taken(read_table(spark, data_dir, "documents"), weights=(3, 1, 2), total=1.5, repeat=2)
