@@ -16,12 +16,13 @@ blocks   binary  first word of each block, little-endian 32-bit integers
 
 from __future__ import annotations
 
+from array import array
 from collections.abc import Iterator
 from functools import partial
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,42 +32,67 @@ from bizhours.llm.words import slices
 
 FILES = "part int, chunk int, n_ids long, doc_ids binary, lengths binary, words binary, blocks binary"
 KNOWN = 400_000  # words whose ids a task remembers
+CHUNK = 1 << 19  # bytes of text in a chunk, unless one document has more
 
 
 class Encoder:
-    """Ids of texts. A tokenizer that drops white space encodes each different word once."""
+    """Ids of texts as little-endian 32-bit integers.
+
+    A tokenizer that drops white space gives a word the same ids wherever it stands. Texts are
+    then put together from words, each of which is encoded once in ``KNOWN`` different ones.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        apart = [self._encode([part])[0] for part in ("a", "b", "c.")]
-        self.by_word = self._encode(["a b\n\tc."])[0] == b"".join(apart)
-        self.known: dict[bytes, bytes] = {}
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian 32-bit integers."""
-        if not self.by_word:
-            return self._encode(texts)
-        split = [text.encode().split() for text in texts]  # bytes split at ASCII white space only
-        if len(self.known) > KNOWN:
-            self.known.clear()
-        new = list({word for words in split for word in words if word not in self.known})
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            self.known.update(zip(part, self._encode([word.decode() for word in part]), strict=True))
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+        self.words = _Words(self.tokenizer) if self._drops_space() else None
+
+    def _drops_space(self) -> bool:
+        return encode(self.tokenizer, "Ab, c\n\t\u00e9t\u00e9.") == b"".join(encode(self.tokenizer, x) for x in ("ab", ",", "c", "\u00e9t\u00e9", "."))
+
+    def encode(self, text: str) -> bytes:
+        if self.words is None:
+            return encode(self.tokenizer, text)
+        if len(self.words) > KNOWN:
+            self.words.clear()
+        return b"".join(map(self.words.__getitem__, text.encode().lower().split()))  # of bytes: ASCII only
+
+
+def encode(tokenizer, text: str) -> bytes:
+    return array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+
+class _Words(dict):
+    """Ids by word, encoded when first asked for."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+        # byte-level models spell a word with one printable character for each byte
+        printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.spelling = dict(zip([c for c in range(256) if c not in printable], range(256, 512), strict=False))
+        self.by_model = all(self._ask_model(x) == encode(tokenizer, x) for x in ("the", "\u00fcbung", "\u00e0", "internationalisation"))
+
+    def _ask_model(self, word: str) -> bytes:
+        spelled = word if word.isascii() else word.encode().decode("latin-1").translate(self.spelling)
+        return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
+
+    def __missing__(self, key: bytes) -> bytes:
+        if key[-1:] in (b".", b",") and key[-2:-1].isalpha():
+            ids = self[key[:-1]] + self[key[-1:]]  # a mark after a letter is a token of its own
+        else:
+            word = key.decode()
+            plain = self.by_model and word.isalpha() and word.islower() and is_normalized("NFC", word)
+            ids = self._ask_model(word) if plain else encode(self.tokenizer, word)
+        self[key] = ids
+        return ids
 
 
 def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int) -> Iterator[pa.RecordBatch]:
     encoder, part, last = None, TaskContext.get().partitionId(), np.array([end], "<u4").tobytes()
-    for chunk, batch in enumerate(slices(batches, "text")):
+    for chunk, batch in enumerate(slices(batches, "text", CHUNK)):
         encoder = encoder or Encoder(tokenizer)
-        texts = [x + last for x in encoder.encode(pc.fill_null(batch.column("text"), "").to_pylist())]
+        texts = [encoder.encode(text.as_py() or "") + last for text in batch.column("text")]
         ids = np.frombuffer(b"".join(texts), "<u4")
         words, blocks = pack(ids)
         lengths = np.array([len(x) // 4 for x in texts], "<i8")

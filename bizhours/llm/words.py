@@ -60,9 +60,14 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return begins, ends, np.searchsorted(begins, offsets)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a column; text ``i`` has those from ``starts[i]`` to ``starts[i + 1]``."""
+def word_hashes(texts: pa.Array, plain: bool = False) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a column; text ``i`` has those from ``starts[i]`` to ``starts[i + 1]``.
+
+    With ``plain``, ASCII punctuation counts as white space.
+    """
     data, offsets = utf8(texts)
+    if plain:
+        data = np.array([c if c > 127 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)[data]
     begins, ends, starts = word_spans(data, offsets)
     symbols, found = _symbols(), np.empty(len(begins), np.uint64)
     at = 0
@@ -77,13 +82,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return mix(found), starts
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of at most about ``PIECE`` bytes of text, one row at least."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of at most ``size`` bytes of text, one row at least."""
     for batch in batches:
         _, offsets = utf8(batch.column(column))
         at = 0
         while at < len(batch):
-            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + PIECE, side="right")) - 1)
+            to = max(at + 1, int(np.searchsorted(offsets, offsets[at] + size, side="right")) - 1)
             yield batch.slice(at, to - at)
             at = to
 
