@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizhours.llm import language_id
+from bizhours.llm.decontaminate import find_leaks
 from bizhours.llm.exact_dedup import exact_duplicates
+from bizhours.llm.line_dedup import drop_repeated_blocks
 from bizhours.llm.shingle_join import similar_documents
 from bizhours.llm.source_mix import words_taken
 from bizhours.llm.token_ids import read_token_ids, write_token_ids
@@ -66,3 +68,13 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words a mix of all sources to their targets takes from each document."""
     return words_taken(read_table(spark, data_dir, "documents"), weights=(3, 1, 2), total=1.5, repeat=2)
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that documents contain, word for word or reworded."""
+    return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents without the blocks of lines that an earlier document has."""
+    return drop_repeated_blocks(read_table(spark, data_dir, "documents"))

@@ -28,13 +28,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.llm.components import components
-from bizhours.llm.tables import stored
+from bizhours.llm.tables import sent, stored
 from bizhours.llm.words import STEP, mix, shingle_sets, slices
 
 SMALL = 128  # sets up to this size are routed by single shingles
 PARTS = 48
 BLOCK = 1_000_000  # shingles searched together, 8 MB
-SEND = 1_000_000  # rows of three numbers that are sent to all executors; more are joined by a shuffle
 
 
 def _bands() -> np.ndarray:
@@ -203,9 +202,7 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> Dat
     maybe = components(routed.join(met, "route").select("a", "b"))
 
     places = stored(_places(classes.join(maybe.withColumnRenamed("node", "set1"), "set1")), "search-places")
-    if places.count() <= SEND:
-        places = F.broadcast(places)
-    loaded = columns.join(places, "doc_id").mapInArrow(partial(_load, size=words), "doc_id long, places array<struct<place: string, side: int>>, shingles binary")
+    loaded = columns.join(sent(places), "doc_id").mapInArrow(partial(_load, size=words), "doc_id long, places array<struct<place: string, side: int>>, shingles binary")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         return _search(rows, percent)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from bizhours.sinks.storage import fresh_dir
 
@@ -13,3 +14,8 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = fresh_dir(spark, name)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def sent(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
+    """``df``, marked to be sent to every executor if it has at most ``rows`` rows."""
+    return F.broadcast(df) if df.count() <= rows else df
