@@ -28,7 +28,7 @@ STEP = 10  # passages begin every so many words
 PASSAGE = 4  # steps in a passage
 SCALES = (2, 4)  # steps in the windows that are compared with items, powers of two
 ITEMS = 10_000  # benchmark items searched for in one pass
-NEAR, ALIKE = 0.5, 0.3  # least cosine in the latent space and in the random projection
+NEAR, ALIKE = 0.6, 0.3  # least cosine in the latent space and in the random projection
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.9  # shares of an item, or its answer, in common order
 
 
