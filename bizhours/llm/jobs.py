@@ -15,6 +15,7 @@ from bizhours.llm import language_id
 from bizhours.llm.decontaminate import find_leaks
 from bizhours.llm.exact_dedup import exact_duplicates
 from bizhours.llm.line_dedup import drop_repeated_blocks
+from bizhours.llm.passages import shared_passages
 from bizhours.llm.shingle_join import similar_documents
 from bizhours.llm.source_mix import words_taken
 from bizhours.llm.token_ids import read_token_ids, write_token_ids
@@ -47,17 +48,21 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(read_table(spark, data_dir, "documents"), words=3, percent=90)
 
 
-def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Place, length and checksum of every document in token files, read back from them.
+def write_and_read_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """Write ``docs`` to new token files; place, length and checksum of each, read back from them.
 
     The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = fresh_dir(spark, "token-ids")
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    write_token_ids(read_table(spark, data_dir, "documents"), path, tokenizer, end=2)
+    write_token_ids(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end=2)
     return read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place, length and checksum of every document in token files."""
+    return write_and_read_ids(spark, read_table(spark, data_dir, "documents"))
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from two thirds of those with a label."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)
@@ -78,3 +83,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the blocks of lines that an earlier document has."""
     return drop_repeated_blocks(read_table(spark, data_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document has as well, small changes allowed."""
+    return shared_passages(read_table(spark, data_dir, "documents"))

@@ -18,6 +18,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 FEATURES = 1 << 14
 PIECE = 1 << 20  # characters counted at once
@@ -178,5 +179,6 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     A null text, and one without any letter, is ``und`` with score 0, as is every text where the
     model knows no language. Only the text decides.
     """
-    fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != "text")
-    return docs.mapInArrow(partial(_predict, model=model), f"{fields}, lang_pred string, score double")
+    fields = [f for f in docs.schema.fields if f.name != "text"]
+    schema = T.StructType([*fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
+    return docs.mapInArrow(partial(_predict, model=model), schema)

@@ -219,3 +219,18 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> Dat
         .join(groups, "node", "left")
         .select("doc_id", "n_shingles", F.coalesce("component", "node", "doc_id").alias("component_id"))
     )
+
+
+def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` with one row for each component of ``groups``, as :func:`similar_documents` gives it.
+
+    The document with the smallest id stays. Rows without an id stay; of rows that share an id, one
+    stays.
+    """
+    dropped = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near-duplicates")
+    kept = docs.join(sent(dropped), "doc_id", "left_anti").select(docs.columns)
+    repeated = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return kept
+    repeats = kept.join(sent(repeated), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(sent(repeated), "doc_id", "left_anti").select(docs.columns).union(repeats)

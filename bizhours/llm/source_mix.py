@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizhours.llm.tables import stored
+from bizhours.llm.tables import sent, stored
 
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
@@ -148,3 +148,24 @@ def words_taken(docs: DataFrame, **options) -> DataFrame:
     taken = mixed.groupBy("doc_key").agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
     sized = known.where("size > 0").join(taken, "doc_key", "left").unionByName(known.where("size = 0"), allowMissingColumns=True)
     return sized.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+
+
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` with each row as often as the mix uses it; ``options`` are those of :func:`mix_sources`.
+
+    The last document of a source ends with the word that reaches the target; its white space
+    becomes single spaces there, and ``n_chars``, if there is such a column, follows. Rows that
+    share an id are each written for every use of that id.
+    """
+    mixed, _ = mix_sources(docs, **options)
+    uses = mixed.groupBy("doc_key", "copy").agg(F.max("high").alias("words"))
+    uses = stored(uses.select(F.col("doc_key.doc_id").alias("used_id"), F.when(F.col("words") < F.col("doc_key.size"), F.col("words")).alias("words")), "uses")
+    document = F.struct("*").alias("document")
+    joined = docs.select(document).join(sent(uses), F.col("document.doc_id").eqNullSafe(F.col("used_id")))
+    text = F.col("document.text")
+    cut = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1)), F.lit(1), F.col("words").cast("int")), " ")
+    columns = {c: F.col(f"document.`{c}`") for c in docs.columns}
+    columns["text"] = F.when(F.col("words").isNull(), text).otherwise(cut)
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(F.col("words").isNull(), columns["n_chars"]).otherwise(F.length(cut).cast(docs.schema["n_chars"].dataType))
+    return joined.select([value.alias(c) for c, value in columns.items()])
