@@ -12,8 +12,9 @@ The join runs in three steps.
 3. *Groups.* Links join into components. Only links that connect two groups are kept, so copies
    by the thousand give a link each, not a link for every pair.
 
-Sets of more than ``PARTS`` parts are routed by the first ``PARTS`` of them. A linked pair has over
-a third of all parts in common, so it fails to meet with a probability below one in a billion.
+Sets of more than ``PARTS`` parts are routed by the first ``PARTS`` of them, and parts of a single
+shingle are passed over. A linked pair has about a third of all parts in common, so it fails to meet
+with a probability below one in a million.
 """
 
 from __future__ import annotations
@@ -33,7 +34,7 @@ from bizhours.llm.words import STEP, mix, shingle_sets, slices
 
 SMALL = 128  # sets up to this size are routed by single shingles
 PARTS = 48
-BLOCK = 1_000_000  # shingles searched together, 8 MB
+BLOCK = 500_000  # shingles searched together, 4 MB
 
 
 def _bands() -> np.ndarray:
@@ -65,7 +66,7 @@ def _routes(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
             part = ((scattered >> np.uint64(32)) * np.uint64(parts[band]) >> np.uint64(32)).astype(np.int64)
             chosen = part < PARTS
             part, values = part[chosen], own[chosen]
-            filled = np.flatnonzero(np.bincount(part, minlength=1))
+            filled = np.flatnonzero(np.bincount(part, minlength=1) > 1)  # one shingle alone may come from a common passage
             # sums of up to 8000 numbers of 40 bits are exact as floating-point numbers
             high = np.bincount(part, (values >> np.uint64(24)).astype(float), 1)[filled].astype(np.uint64)
             low = np.bincount(part, (values & np.uint64((1 << 24) - 1)).astype(float), 1)[filled].astype(np.uint64)

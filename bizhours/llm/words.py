@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 
 STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 BACK = pow(STEP, -1, 1 << 64)
-PIECE = 1 << 21  # bytes of text hashed at once
+PIECE = 1 << 20  # bytes of text hashed at once
 
 
 def mix(x: np.ndarray) -> np.ndarray:
