@@ -85,8 +85,9 @@ def _classify(batches: Iterator[pa.RecordBatch], names: list[str], notices: list
         lines, file = _lines(batch.column("text"))
         words, starts = word_hashes(lines, plain=True)
         known, line = _known(words, vocabulary), np.repeat(np.arange(len(lines)), np.diff(starts))
-        # only lines with two of the rarer words of notices can be one
-        telling = np.bincount(line[(known < size) & (idf[known] > idf[:size].mean())], minlength=len(lines)) > 0
+        # a line can only be near a notice if most of it is made of the notices' words
+        ours, all_words = np.bincount(line[known < size], minlength=len(lines)), np.bincount(line, minlength=len(lines))
+        telling = (ours > 0) & (2 * ours >= all_words)
         best, score = np.full(len(batch), -1), np.zeros(len(batch))
         some = np.flatnonzero(telling)
         for at in range(0, len(some), 4096):

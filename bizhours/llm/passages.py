@@ -22,7 +22,7 @@ from bizhours.llm.tables import sent, stored
 from bizhours.llm.words import STEP, mix, slices, word_hashes
 
 RUN, WINDOW = 12, 16
-GAP = 0.05  # cost of a word between two seeds, in seeds
+GAP = 0.01  # cost of a word between two seeds, in seeds
 JUMP = 100  # words between two seeds of a chain, at most
 MARGIN = 64  # words read around a chain
 
