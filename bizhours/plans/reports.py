@@ -88,14 +88,18 @@ def write_counted(writer: Writer, df: DataFrame, path: str) -> int:
 def write_percentile_outputs(pct: DataFrame, which: str, ps, out_dir: str, fmt: str = "csv") -> dict[str, int]:
     """One output per fraction, named ``<which>-<p>``, holding that fraction's rows without ``p``.
 
-    Returns the rows written per output name.
+    Returns the rows written per output name. The report is computed once for all fractions.
     """
     writer, _ = FORMATS[fmt]
     written = {}
-    for p in ps:
-        name = percentile_output_name(which, p)
-        rows = pct.where(F.col("p") == F.lit(float(p))).select(*PERCENTILE_SCHEMA.fieldNames())
-        written[name] = write_counted(writer, rows, f"{out_dir}/{name}")
+    pct = pct.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for p in ps:
+            name = percentile_output_name(which, p)
+            rows = pct.where(F.col("p") == F.lit(float(p))).select(*PERCENTILE_SCHEMA.fieldNames())
+            written[name] = write_counted(writer, rows, f"{out_dir}/{name}")
+    finally:
+        pct.unpersist()
     return written
 
 

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,10 +74,15 @@ def write_version(snapshot: DataFrame, table_dir: str, version: int, note: str =
 def upsert(changes: DataFrame, table_dir: str, keys: Sequence[str], version: int) -> None:
     """New snapshot ``version``: the previous one with the rows of ``changes`` replacing theirs by key.
 
-    Keys compare null-safely, so a null key is a key of its own.
+    Keys compare null-safely, so a null key is a key of its own. ``changes`` are computed once: a
+    micro-batch computed twice would update the stream's state twice.
     """
     spark = changes.sparkSession
-    previous = read(spark, table_dir, changes.schema, latest_version(spark, table_dir, below=version))
-    cond = [previous[k].eqNullSafe(changes[k]) for k in keys]
-    kept = previous.join(changes, on=cond, how="left_anti")
-    write_version(kept.unionByName(changes), table_dir, version)
+    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        previous = read(spark, table_dir, changes.schema, latest_version(spark, table_dir, below=version))
+        cond = [previous[k].eqNullSafe(changes[k]) for k in keys]
+        kept = previous.join(changes, on=cond, how="left_anti")
+        write_version(kept.unionByName(changes), table_dir, version)
+    finally:
+        changes.unpersist()

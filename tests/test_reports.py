@@ -23,16 +23,18 @@ def test_trading_filter_drops_shut_and_unknown(spark):
     assert [r["business_id"] for r in FL.still_trading(listings_df(spark, rows)).collect()] == ["a"]
 
 
-def test_open_counts_closing_is_exclusive(spark):
-    rows = [listing({"monday": m}) for m in ["9:00-20:00", "9:00-21:00", "9:00-22:00", "22:00-23:00"]]
-    out = R.report_open_at_2100(listings_df(spark, rows)).collect()
-    assert len(out) == 1 and _week(out[0]) == (1, 0, 0, 0, 0, 0, 0)
+def test_open_counts_include_opening_and_exclude_closing(spark):
+    # wednesday: opens or closes exactly at 21:00; saturday: a minute to either side
+    rows = [listing({"wednesday": w, "saturday": s}) for w, s in [("21:0-23:15", "20:59-21:1"), ("6:30-21:0", "6:30-20:59"), ("21:0-21:0", "21:1-23:15")]]
+    (row,) = R.report_open_at_2100(listings_df(spark, rows)).collect()
+    assert _week(row) == (0, 0, 1, 0, 0, 1, 0)
 
 
-def test_open_counts_overnight(spark):
-    rows = [listing({"monday": m}) for m in ["9:00-20:00", "9:00-21:00", "9:00-1:00", "22:00-23:00"]]
-    out = R.report_open_at_2100(listings_df(spark, rows)).collect()
-    assert _week(out[0]) == (1, 0, 0, 0, 0, 0, 0)
+def test_hours_past_midnight_count_on_the_opening_day(spark):
+    rows = [listing({"thursday": t}) for t in ["18:30-2:45", "21:30-4:0", "0:15-21:45"]]
+    (row,) = R.report_open_at_2100(listings_df(spark, rows)).collect()
+    assert _week(row) == (0, 0, 0, 2, 0, 0, 0)
+    assert _week(N.count_open_at(listings_df(spark, rows), CITY_KEYS, "01:00").first()) == (0, 0, 0, 1, 0, 0, 0)
 
 
 def test_city_with_nothing_open_gets_zeros(spark):
@@ -49,10 +51,12 @@ def test_sparse_days_percentiles(spark):
         assert _week(r) == ("09:00", "10:00", None, None, None, None, None)
 
 
-def test_four_values_percentiles(spark):
-    rows = [listing({"monday": f"{h}:00-20:00", "tuesday": f"{h + 1}:00-20:00"}) for h in (8, 9, 10, 11)]
-    out = {r["p"]: _week(r)[:2] for r in R.report_opening_percentiles(listings_df(spark, rows)).collect()}
-    assert out == {0.5: ("09:00", "10:00"), 0.95: ("11:00", "12:00")}
+def test_percentiles_are_times_that_occur(spark):
+    # six opening times on fridays, three on sundays: ranks 3 and 6, 2 and 3
+    fridays, sundays = ["5:40", "6:10", "7:25", "7:55", "11:5", "13:0"], ["8:20", "10:50", "12:35"]
+    rows = [listing({"friday": f"{t}-22:0"}) for t in fridays] + [listing({"sunday": f"{t}-22:0"}) for t in sundays]
+    out = {r["p"]: (r["friday"], r["sunday"]) for r in R.report_opening_percentiles(listings_df(spark, rows)).collect()}
+    assert out == {0.5: ("07:25", "10:50"), 0.95: ("13:00", "12:35")}
 
 
 def test_closing_sorts_by_clock_face(spark):
@@ -92,13 +96,13 @@ def test_nearest_rank_of_integers(spark, values, ps, expected):
     assert [out[p] for p in ps] == expected
 
 
-def test_coolest_business_golden(spark):
-    rows = [listing({"monday": "9:0-0:0"}, business_id=b, postal_code=pc) for pc, b in
-            [("pc1", "a1"), ("pc1", "b1"), ("pc1", "c1"), ("pc2", "a2"), ("pc2", "b2"), ("pc3", "a3"), ("pc4", "a4")]]
-    votes = [("a1", 1), ("b1", 1), ("b1", 1), ("b2", 1), ("a3", 1)]
-    out = {r["postal_code"]: (r["business_id"], r["cool_count"]) for r in
-           C.coolest_business(listings_df(spark, rows), reviews_df(spark, votes)).collect()}
-    assert out == {"pc1": ("b1", 2), "pc2": ("b2", 1), "pc3": ("a3", 1)}
+def test_coolest_business_has_most_votes_not_most_reviews(spark):
+    # one street with a much reviewed bakery and a florist whose single review drew more votes
+    streets = {"10115": ["bakery", "florist"], "80331": ["museum", "tailor", "cinema"], None: ["kiosk"], "50667": ["unvoted"]}
+    rows = [listing({"friday": "7:15-18:45"}, business_id=b, postal_code=code) for code, names in streets.items() for b in names]
+    votes = [("bakery", 3)] * 4 + [("florist", 17), ("museum", 6), ("tailor", 2), ("tailor", 9), ("cinema", 10), ("kiosk", 4), ("moved away", 99)]
+    found = C.coolest_business(listings_df(spark, rows), reviews_df(spark, votes)).collect()
+    assert {(r["postal_code"], r["business_id"], r["cool_count"]) for r in found} == {("10115", "florist", 17), ("80331", "tailor", 11), (None, "kiosk", 4)}
 
 
 def test_votes_are_summed_and_non_positive_ignored(spark):
