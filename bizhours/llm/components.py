@@ -1,40 +1,78 @@
-"""Connected components of a table of links, by repeated joins and minima."""
+"""Connected components of a table of links, by contraction within tasks and repeated joins."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.llm.tables import stored
 
+TOGETHER = 1_000_000  # links contracted at once in a task
+LINKS = "a long, b long"
+
+
+def contract(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same components as stars: every node but the smallest of each, and that smallest one."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(nodes))
+    while (root[x] != root[y]).any():
+        np.minimum.at(root, np.maximum(root[x], root[y]), np.minimum(root[x], root[y]))
+        while (root != root[root]).any():
+            root = root[root]
+    below = root != np.arange(len(nodes))
+    return nodes[below], nodes[root[below]]
+
+
+def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+
+    def stars() -> pa.RecordBatch:
+        a, b = (np.concatenate([batch.column(name).to_numpy() for batch in held]) for name in "ab")
+        return pa.record_batch([pa.array(side, pa.int64()) for side in contract(a, b)], names=["a", "b"])
+
+    for batch in batches:
+        held.append(batch)
+        size += len(batch)
+        if size >= TOGETHER:
+            yield stars()
+            held, size = [], 0
+    if held:
+        yield stars()
+
+
+def _contracted(links: DataFrame) -> DataFrame:
+    return stored(links.mapInArrow(_contract, LINKS), "links")
+
+
+def _all_stars(links: DataFrame) -> bool:
+    """Whether every node either has one smaller neighbour, or only larger ones."""
+    ends = links.select(F.inline(F.array(F.struct(F.col("a").alias("node"), F.lit(1).alias("up")), F.struct(F.col("b").alias("node"), F.lit(0).alias("up")))))
+    nodes = ends.groupBy("node").agg(F.sum("up").alias("up"), F.min("up").alias("least"))
+    return nodes.where("up > 1 or (up = 1 and least = 0)").isEmpty()
+
 
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of a link.
 
-    ``links`` has the long columns ``a`` and ``b``. Large-star and small-star steps alternate until
-    every node points at its component's smallest node: each step hangs a node's neighbours onto
-    the smallest of them, so even a chain of n links needs about log n rounds. Links stay in Spark
-    tables throughout, written after each round.
+    ``links`` has the long columns ``a`` and ``b``; links with a null, or of a node with itself, count
+    for nothing. Each task first contracts the links it holds into stars, so a node with very many
+    links keeps a few for each task. Then large-star and small-star steps join the stars of different
+    tasks, until every node points at its component's smallest: each step hangs a node's neighbours
+    onto the smallest of them, so even a chain of n links needs about log n rounds. Links stay in
+    Spark tables throughout, written after each round.
     """
-    high, low = F.greatest("a", "b"), F.least("a", "b")
-    stars = stored(links.where("a <> b").select(high.alias("a"), low.alias("b")).distinct(), "links")
-    state = _state(stars)
-    while state[0]:
-        both = stars.union(stars.select("b", "a"))
-        least = both.groupBy("a").agg(F.min("b").alias("least")).withColumn("least", F.least("a", "least"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    stars = _contracted(stored(links.where("a <> b").select("a", "b").mapInArrow(_contract, LINKS).distinct(), "links"))
+    while not _all_stars(stars):
+        least = stars.groupBy("a").agg(F.min("b").alias("least"))
+        above = least.select(F.col("a").alias("b"), "least")
+        large = stars.join(above, "b", "left").select("a", F.coalesce("least", "b").alias("b")).distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(
-            F.explode(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))).alias("link")
-        )
-        stars = stored(small.select("link.*").where("a <> b").distinct(), "links")
-        before, state = state, _state(stars)
-        if before == state:
-            break
+        small = large.join(least, "a").select(F.inline(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+        stars = _contracted(stored(small.where("a <> b").distinct(), "links"))
     found = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.union(stars.select("b", "b").distinct())
-
-
-def _state(links: DataFrame) -> tuple:
-    """Number of links and a sum over them: equal only for equal tables."""
-    return tuple(links.agg(F.count("a"), F.sum(F.xxhash64("a", "b").cast("decimal(20,0)"))).first())
