@@ -93,9 +93,11 @@ def open_at(entry: Column | str, at_key: Column) -> Column:
     listing stays open until midnight; the hours after midnight count for no day. Equal opening
     and closing times mean it never opens. Anything unusable, and a null ``at_key``, is closed.
     """
-    e = _col(entry)
-    o = _key(e, BOTH_PATTERN, 1, 2)
-    c = _key(e, BOTH_PATTERN, 3, 4)
+    return open_between(*open_interval(entry), at_key)
+
+
+def open_between(o: Column, c: Column, at_key: Column) -> Column:
+    """:func:`open_at` for the opening and closing keys of an entry, as :func:`open_interval` gives them."""
     return F.coalesce(o.isNotNull() & (o <= at_key) & ((c > at_key) | (c < o)), F.lit(False))
 
 

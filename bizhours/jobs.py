@@ -16,6 +16,7 @@ from bizhours.operators import counts as N
 from bizhours.operators import filters as FL
 from bizhours.operators import percentiles as P
 from bizhours.operators import quality as Q
+from bizhours.operators import reviews as RV
 from bizhours.operators import schedule as SC
 from bizhours.plans import ingest as I
 from bizhours.plans import reports as R
@@ -368,35 +369,37 @@ def write_reports_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
 # Ingest and quarantine
 
 
-def _ingest(spark: SparkSession, data_dir: str, table: str, kind: str) -> tuple[str, str]:
+def _ingest(spark: SparkSession, data_dir: str, table: str, kind: str) -> DataFrame:
     out = fresh_dir(spark, f"ingest-{kind}")
     table_dir, quarantine_dir = f"{out}/table", f"{out}/quarantine"
     I.ingest_lines(read_table(spark, data_dir, table), kind, table_dir, quarantine_dir)
-    return table_dir, quarantine_dir
+    return I.read_ingested(spark, kind, table_dir)
 
 
 def ingest_business_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the raw listing lines into a typed table (broken lines quarantined); returns the table."""
-    table_dir, _ = _ingest(spark, data_dir, "business_lines", "listing")
-    return I.read_ingested(spark, "listing", table_dir)
+    return _ingest(spark, data_dir, "business_lines", "listing")
 
 
 def ingest_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Loads the raw review lines into a typed table (broken lines quarantined); returns the table."""
-    table_dir, _ = _ingest(spark, data_dir, "review_lines", "review")
-    return I.read_ingested(spark, "review", table_dir)
+    return _ingest(spark, data_dir, "review_lines", "review")
+
+
+def _quarantine(spark: SparkSession, data_dir: str, table: str, kind: str) -> DataFrame:
+    quarantine_dir = fresh_dir(spark, f"quarantine-{kind}")
+    I.quarantine_lines(read_table(spark, data_dir, table), kind, quarantine_dir)
+    return I.read_quarantine(spark, quarantine_dir)
 
 
 def quarantine_business_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken line of the raw listing lines with the reason it was rejected."""
-    _, quarantine_dir = _ingest(spark, data_dir, "business_lines", "listing")
-    return I.read_quarantine(spark, quarantine_dir)
+    return _quarantine(spark, data_dir, "business_lines", "listing")
 
 
 def quarantine_review_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every broken line of the raw review lines with the reason it was rejected."""
-    _, quarantine_dir = _ingest(spark, data_dir, "review_lines", "review")
-    return I.read_quarantine(spark, quarantine_dir)
+    return _quarantine(spark, data_dir, "review_lines", "review")
 
 
 # Streaming
@@ -461,3 +464,22 @@ def open_counts_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Listings open at 21:00 per category and weekday."""
     listings = listings_from_table(read_table(spark, data_dir, "business"), "categories")
     return N.open_counts_by_category(listings, "21:00")
+
+
+# Reviews
+
+
+def coolest_closed_sunday_trimmed_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coolest Sunday-closed listing per postal code, its spellings in other case or with blanks joined."""
+    listings = load_listings(spark, data_dir).withColumns({k: RV.clean_key(k) for k in POSTAL_KEYS})
+    return C.coolest_closed_on(listings, load_reviews(spark, data_dir), "sunday")
+
+
+def listing_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and mean stars of each listing's reviews per month, and up to that month."""
+    return RV.rating_history(read_table(spark, data_dir, "review"))
+
+
+def review_word_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many reviews use each word, and their mean stars."""
+    return RV.word_ratings(read_table(spark, data_dir, "review"))

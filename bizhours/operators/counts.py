@@ -25,8 +25,13 @@ def group_sizes(listings: DataFrame, keys: Sequence[str], name: str = "businesse
     return trading_with_hours(listings).groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 
 
-def _open_counts(at_key: F.Column) -> list[F.Column]:
-    return [F.count_if(S.open_at(F.col("hours").getField(d), at_key)).alias(d) for d in DAYS]
+def _opening_intervals(listings: DataFrame, *cols: str) -> DataFrame:
+    """``cols`` and each day's opening and closing keys (``_o_<day>``, ``_c_<day>``), read once per row."""
+    keys = []
+    for d in DAYS:
+        o, c = S.open_interval(F.col("hours").getField(d))
+        keys += [o.alias(f"_o_{d}"), c.alias(f"_c_{d}")]
+    return trading_with_hours(listings).select(*cols, *keys)
 
 
 def count_open_at(listings: DataFrame, keys: Sequence[str], t: str = "21:00") -> DataFrame:
@@ -35,19 +40,25 @@ def count_open_at(listings: DataFrame, keys: Sequence[str], t: str = "21:00") ->
     Groups with nothing open get zeros; an invalid ``t`` gives zeros everywhere.
     """
     at = S.literal_time_key(t)
-    return trading_with_hours(listings).groupBy(*keys).agg(*_open_counts(at))
+    counts = [F.count_if(S.open_between(F.col(f"_o_{d}"), F.col(f"_c_{d}"), at)).alias(d) for d in DAYS]
+    return _opening_intervals(listings, *keys).groupBy(*keys).agg(*counts)
 
 
 def open_counts_rollup(listings: DataFrame, t: str = "21:00") -> DataFrame:
-    """Open-at-``t`` counts per city, per state and overall, from one aggregation.
+    """Open-at-``t`` counts per city, per state and overall: the counts per city, rolled up.
 
     ``level`` tells the rows apart, so a null state or city in the data never mixes with the
-    rolled-up rows.
+    rolled-up rows. Without any listing there is still the overall row, of zeros.
     """
-    at = S.literal_time_key(t)
-    agg = trading_with_hours(listings).rollup("state", "city").agg(*_open_counts(at), F.grouping_id().alias("_gid"))
-    level = F.when(F.col("_gid") == 0, "city").when(F.col("_gid") == 1, "state").otherwise("all")
-    return agg.select(level.alias("level"), "state", "city", *DAYS)
+    cities = count_open_at(listings, ["state", "city"], t)
+    sums = [F.sum(d).alias(d) for d in DAYS]
+    grouped = cities.rollup("state", "city").agg(*sums, F.grouping_id().alias("_gid")).where("_gid < 3")
+    level = F.when(F.col("_gid") == 0, "city").otherwise("state")
+    overall = cities.agg(*[F.coalesce(F.sum(d), F.lit(0)).cast("bigint").alias(d) for d in DAYS])
+    nothing = F.lit(None).cast("string")
+    return grouped.select(level.alias("level"), "state", "city", *DAYS).union(
+        overall.select(F.lit("all"), nothing, nothing, *DAYS)
+    )
 
 
 def _slot_of(key: F.Column) -> F.Column:
@@ -73,11 +84,7 @@ def open_counts_half_hourly(listings: DataFrame, keys: Sequence[str] = ("state",
     """
     keys = list(keys)
     base = trading_with_hours(listings)
-    intervals = []
-    for d in DAYS:
-        o, c = S.open_interval(F.col("hours").getField(d))
-        intervals += [o.alias(f"_o_{d}"), c.alias(f"_c_{d}")]
-    keyed = base.select(*keys, *intervals)
+    keyed = _opening_intervals(listings, *keys)
     events = []
     for d in DAYS:
         o, c = F.col(f"_o_{d}"), F.col(f"_c_{d}")

@@ -113,11 +113,6 @@ def minutes_between(o: F.Column, c: F.Column) -> F.Column:
     return F.coalesce(F.greatest(end - start, F.lit(0)), F.lit(0)).cast("int")
 
 
-def open_minutes(entry: F.Column) -> F.Column:
-    """Minutes of the day during which a listing with this entry is open under the open-at rule."""
-    return minutes_between(*S.open_interval(entry))
-
-
 def weekly_open_minutes(listings: DataFrame) -> DataFrame:
     """Per listing id with hours: minutes open on each weekday and over the whole week.
 
