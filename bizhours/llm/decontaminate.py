@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.llm.words import slices, word_hashes
+from bizhours.llm.tables import mapped
 
 FEATURES = 1 << 14  # hashed words
 RANK, SPARE = 64, 8
@@ -102,7 +103,7 @@ def latent_space(docs: DataFrame) -> np.ndarray:
     The first is the word's weight times right singular vectors over singular values. The size depends on ``FEATURES`` and ``RANK`` alone, however many documents there are.
     """
     texts = docs.select(F.col("text").cast("string").alias("text"))
-    counts = texts.mapInArrow(_frequencies, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    counts = mapped(texts, _frequencies, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     frequencies = np.zeros(FEATURES + 1)
     frequencies[counts["feature"].to_numpy(int)] = counts["n"].to_numpy(float)
     idf = (np.log1p(max(frequencies[-1], 1) / (1 + frequencies)) ** 2).astype(np.float32)  # squared: rare words tell texts apart
@@ -112,7 +113,7 @@ def latent_space(docs: DataFrame) -> np.ndarray:
     parts = texts.rdd.getNumPartitions()
     joined = texts.coalesce(max(parts // 8, texts.sparkSession.sparkContext.defaultParallelism))
     sketch = "direction long, sums array<float>"
-    summed = joined.mapInArrow(partial(_sketch, idf=idf), sketch).repartition("direction").mapInArrow(_add_up, sketch)
+    summed = mapped(joined, partial(_sketch, idf=idf), sketch).repartition("direction").mapInArrow(_add_up, sketch)
     z = np.zeros((FEATURES + 1, RANK + SPARE))
     for row in summed.collect():
         z[:, row["direction"]] = row["sums"]
@@ -247,7 +248,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     def search(rows: list[tuple[int, str]]) -> DataFrame:
         items, kept = _items(rows)
-        return texts.mapInArrow(partial(_find, space=space, items=items, texts=kept), LEAKS) if items else found.limit(0)
+        return mapped(texts, partial(_find, space=space, items=items, texts=kept), LEAKS) if items else found.limit(0)
 
     for row in benchmark.select("item_id", "text").toLocalIterator():
         space = latent_space(docs) if space is None else space

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from bizhours.llm.tables import mapped
+
 FEATURES = 1 << 14
 PIECE = 1 << 20  # characters counted at once
 UNKNOWN = "und"
@@ -137,7 +139,7 @@ def train(labelled: DataFrame, sample: int = 500) -> Model:
     known = labelled.where("lang is not null and text is not null").select("doc_id", "text", "lang")
     sizes = {row["lang"]: row["count"] for row in known.groupBy("lang").count().collect()}
     languages = sorted(sizes)
-    found = known.select("text").mapInArrow(_frequencies, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
+    found = mapped(known.select("text"), _frequencies, "feature long, n long").groupBy("feature").agg(F.sum("n").alias("n")).toPandas()
     frequencies = np.zeros(FEATURES + 1)
     frequencies[found["feature"].to_numpy(int)] = found["n"].to_numpy(float)
     model = Model(languages, np.zeros((len(languages), FEATURES + 1)), np.log((1 + frequencies[-1]) / (1 + frequencies[:-1])) + 1)
@@ -181,4 +183,4 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
     """
     fields = [f for f in docs.schema.fields if f.name != "text"]
     schema = T.StructType([*fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
-    return docs.mapInArrow(partial(_predict, model=model), schema)
+    return mapped(docs, partial(_predict, model=model), schema)

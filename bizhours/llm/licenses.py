@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bizhours.llm.tables import sent, stored
+from bizhours.llm.tables import mapped, sent, stored
 from bizhours.llm.words import slices, utf8, word_hashes
 
 #: Usual notices by SPDX licence identifier.
@@ -113,13 +113,13 @@ def own_licenses(files: DataFrame, notices: list[tuple[str, str]] | None = None)
     """``path``, ``license`` and ``score`` of the best notice in each whole file; null without one."""
     names, texts = map(list, zip(*(notices or NOTICES), strict=True))
     vocabulary = _vocabulary(texts)
-    found = files.select("text").mapInArrow(partial(_frequencies, vocabulary=vocabulary), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    found = mapped(files.select("text"), partial(_frequencies, vocabulary=vocabulary), "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     counts = np.zeros(len(vocabulary) + 1)
     counts[found["word"].to_numpy(int)] = found["n"].to_numpy(float)
     files_with = np.append(counts[:-1], 0.0)  # a word outside all notices weighs as much as one seen nowhere
     idf = np.log1p(max(counts[-1], 1) / (1 + files_with)).astype(np.float32)
     classify = partial(_classify, names=names, notices=texts, idf=idf, vocabulary=vocabulary)
-    return files.select("path", "text").mapInArrow(classify, "path string, license string, score double")
+    return mapped(files.select("path", "text"), classify, "path string, license string, score double")
 
 
 def _ancestors(folder: str) -> Column:

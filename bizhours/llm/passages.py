@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizhours.llm.tables import sent, stored
+from bizhours.llm.tables import mapped, sent, stored
 from bizhours.llm.words import STEP, mix, slices, word_hashes
 
 RUN, WINDOW = 12, 16
@@ -203,7 +203,7 @@ def shared_passages(docs: DataFrame, least: int = 50, agreement: float = 0.8) ->
     rows without an id are left out; rows that share an id are taken for one document.
     """
     texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    all_seeds = stored(texts.mapInArrow(_seeds, "doc_id long, seed long, place int"), "seeds")
+    all_seeds = stored(mapped(texts, _seeds, "doc_id long, seed long, place int"), "seeds")
     first = all_seeds.groupBy("seed").agg(F.min(F.struct("doc_id", "place")).alias("first"), F.max("doc_id").alias("last"))
     first = first.where("first.doc_id < last").select("seed", F.col("first.doc_id").alias("other_id"), F.col("first.place").alias("other_place"))
     shared = all_seeds.join(first, "seed").where("other_id < doc_id").select("doc_id", "other_id", "place", "other_place")
@@ -213,7 +213,7 @@ def shared_passages(docs: DataFrame, least: int = 50, agreement: float = 0.8) ->
     own = chained.select("doc_id", "low", "high")
     ranges = own.union(chained.select("other_id", "other_low", "other_high")).distinct()
     ranges = ranges.groupBy("doc_id").agg(F.collect_list(F.struct("low", "high")).alias("ranges"))
-    cut = stored(texts.join(sent(stored(ranges, "ranges")), "doc_id").mapInArrow(_cut, "doc_id long, low int, high int, words binary"), "range-words")
+    cut = stored(mapped(texts.join(sent(stored(ranges, "ranges")), "doc_id"), _cut, "doc_id long, low int, high int, words binary"), "range-words")
     other = cut.select(*(F.col(c).alias(f"other_{c.removeprefix('doc_')}") for c in cut.columns))
     return (
         chained.join(cut, ["doc_id", "low", "high"])

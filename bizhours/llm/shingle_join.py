@@ -29,7 +29,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.llm.components import components
-from bizhours.llm.tables import sent, stored
+from bizhours.llm.tables import mapped, sent, stored
 from bizhours.llm.words import STEP, mix, shingle_sets, slices
 
 SMALL = 128  # sets up to this size are routed by single shingles
@@ -194,7 +194,7 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> Dat
     document; a row without an id has no component. An empty table gives no rows.
     """
     columns = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    sets = stored(columns.mapInArrow(partial(_describe, size=words, percent=percent), SETS), "shingle-sets")
+    sets = stored(mapped(columns, partial(_describe, size=words, percent=percent), SETS), "shingle-sets")
     classes = sets.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n"))
     classes = stored(classes, "shingle-classes")
 
@@ -203,7 +203,7 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> Dat
     maybe = components(routed.join(met, "route").select("a", "b"))
 
     places = stored(_places(classes.join(maybe.withColumnRenamed("node", "set1"), "set1")), "search-places")
-    loaded = columns.join(sent(places), "doc_id").mapInArrow(partial(_load, size=words), "doc_id long, places array<struct<place: string, side: int>>, shingles binary")
+    loaded = mapped(columns.join(sent(places), "doc_id"), partial(_load, size=words), "doc_id long, places array<struct<place: string, side: int>>, shingles binary")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         return _search(rows, percent)
@@ -213,7 +213,7 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> Dat
         .groupBy("place")
         .applyInPandas(search, "a long, b long")
     )
-    groups = components(found)
+    groups = components(stored(found, "found-links"))  # written first: search and contraction would each hold a Python worker
     return (
         sets.select("doc_id", "n_shingles", "set1", "set2")
         .join(classes, ["set1", "set2"], "left")

@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.sinks.storage import fresh_dir
 
+BATCH = "8m"  # rows handed to Python at once
+
+
+def mapped(df: DataFrame, function: Callable, schema) -> DataFrame:
+    """``df.mapInArrow`` in batches of about ``BATCH``, a setting that stays with the session.
+
+    Spark's own batches of 64 MB exist several times over, in the executor's memory beside its heap
+    and in each of its Python workers.
+    """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
+    return df.mapInArrow(function, schema)
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once to the cluster's shared folder and read back from there."""

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from bizhours.llm.packed_ids import pack, unpack
 from bizhours.llm.words import slices
+from bizhours.llm.tables import mapped
 
 FILES = "part int, chunk int, n_ids long, doc_ids binary, lengths binary, words binary, blocks binary"
 KNOWN = 400_000  # words whose ids a task remembers
@@ -111,7 +112,7 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end: int) -> Non
     """
     ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("string").alias("text"))
     ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    ordered.mapInArrow(partial(_write, tokenizer=tokenizer, end=end), FILES).write.parquet(path)
+    mapped(ordered, partial(_write, tokenizer=tokenizer, end=end), FILES).write.parquet(path)
 
 
 IDS = "doc_id long, start long, n_tokens long, ids binary"
@@ -141,4 +142,4 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     before = whole.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
     within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("chunk")) - F.col("n_ids")
     starts = sizes.withColumn("within", within).join(before, "part").select("part", "chunk", (F.col("before") + F.col("within")).alias("start"))
-    return files.join(starts, ["part", "chunk"]).drop("part", "chunk").mapInArrow(_read, IDS)
+    return mapped(files.join(starts, ["part", "chunk"]).drop("part", "chunk"), _read, IDS)
