@@ -1,10 +1,12 @@
 """Removing blocks of lines that an earlier document has already.
 
-A line hash that several documents share names the first of them. Each later document is paired
-with the first documents of its shared lines, so a line that a third of all documents have costs
-each of them one pair. The two documents of a pair are aligned by patience diff: lines that occur
-once in both are anchors, the longest run of anchors in common order stays, and equal lines next to
-anchors join them. Aligned blocks go from the later document.
+From every line, the shortest run of lines that is long enough to count is hashed, once down and once
+up. Every line of a block that counts is in such a run of the block. A run that several documents
+share names the first of them, and each later document is paired with the first documents of its
+runs, so a run that a third of all documents have costs each of them one pair. The two documents of a
+pair are aligned by patience diff: lines that occur once in both are anchors, the longest run of
+anchors in common order stays, and equal lines next to anchors join them. Aligned blocks go from the
+later document, and so do shared runs that stand in another order there.
 """
 
 from __future__ import annotations
@@ -12,12 +14,17 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizhours.llm.tables import sent, stored
+from bizhours.llm.tables import mapped, sent, stored
+from bizhours.llm.words import BACK, STEP, mix
 
 BLANK = r"[\x20\x09-\x0D]+"
 
@@ -86,6 +93,39 @@ def blocks_to_drop(lines: list, earlier: list, least: int) -> list[int]:
     return found
 
 
+def shortest_runs(sizes: np.ndarray, block: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the shortest runs with ``least`` characters, down and up from every line.
+
+    ``block`` numbers the lines that follow each other, in ascending order; a run stays in one block.
+    """
+    total, n = np.concatenate([[0], np.cumsum(sizes)]), np.arange(len(sizes))
+    down = np.searchsorted(total, total[:-1] + max(least, 1))
+    up = np.searchsorted(total, total[1:] - max(least, 1), side="right") - 1
+    low, high = np.concatenate([n, up]), np.concatenate([down, n + 1])
+    inside = (low >= 0) & (high <= len(sizes))
+    low, high = low[inside], high[inside]
+    inside = block[low] == block[high - 1]
+    low, high = np.unique(np.stack([low[inside], high[inside]]), axis=1)
+    return low, high
+
+
+def _runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBatch]:
+    """Hash and places of the shortest runs that count in each document's shared lines."""
+    for batch in batches:
+        lines, doc = batch.column("lines").flatten(), pc.list_parent_indices(batch.column("lines")).to_numpy()
+        place, hashes, sizes = (pc.struct_field(lines, name).to_numpy() for name in ("place", "hash", "size"))
+        block = np.cumsum(np.concatenate([[0], (np.diff(doc) != 0) | (np.diff(place) != 1)])[: len(doc)])
+        low, high = shortest_runs(sizes, block, least)
+        sums = np.zeros(len(doc) + 1, np.uint64)
+        np.cumsum(mix(hashes.view(np.uint64)) * np.multiply.accumulate(np.full(len(doc), STEP, np.uint64)), out=sums[1:])
+        run = mix((sums[high] - sums[low]) * np.multiply.accumulate(np.full(len(doc), BACK, np.uint64))[low])
+        own = pa.array(doc[low])
+        yield pa.record_batch(
+            [batch.column("doc_id").take(own), batch.column("text_hash").take(own), pa.array(run.view(np.int64)), pa.array(place[low]), pa.array(place[high - 1])],
+            names=["doc_id", "text_hash", "run", "low", "high"],
+        )
+
+
 def drop_repeated_blocks(docs: DataFrame, least: int = 100) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) without the line blocks that an earlier document has.
 
@@ -104,25 +144,32 @@ def drop_repeated_blocks(docs: DataFrame, least: int = 100) -> DataFrame:
     hashed = stored(known.select("doc_id", F.xxhash64("text").alias("text_hash"), lines.alias("lines")).distinct(), "line-hashes")
 
     each = hashed.select("doc_id", "text_hash", F.inline("lines"))
-    first = each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    shared = stored(each.join(first.select("hash", "first"), "hash"), "shared-lines")
-    runs = shared.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("place", "hash", "size", "line"))).alias("lines"))
-    earlier = runs.groupBy("doc_id").agg(F.min_by("lines", "text_hash").alias("earlier")).withColumnRenamed("doc_id", "first")
-    pairs = shared.where("first < doc_id").select("doc_id", "text_hash", "first").distinct()
+    common = each.groupBy("hash").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    shared = each.join(common.select("hash"), "hash")
+    lined = shared.groupBy("doc_id", "text_hash").agg(F.array_sort(F.collect_list(F.struct("place", "hash", "size", "line"))).alias("lines"))
+    lined = stored(lined, "shared-lines")
+    earlier = lined.groupBy("doc_id").agg(F.min_by("lines", "text_hash").alias("earlier")).withColumnRenamed("doc_id", "first")
+
+    runs = stored(mapped(lined, partial(_runs, least=least), "doc_id long, text_hash long, run long, low int, high int"), "line-runs")
+    first = runs.groupBy("run").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    pairs = runs.join(first.select("run", "first"), "run").where("first < doc_id")
+    pairs = pairs.groupBy("doc_id", "text_hash", "first").agg(F.collect_list(F.struct("low", "high")).alias("runs"))
 
     def align(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             dropped = []
-            for own, other in zip(rows["lines"], rows["earlier"], strict=True):
+            for own, other, runs in zip(rows["lines"], rows["earlier"], rows["runs"], strict=True):
                 number = {x["place"]: x["line"] for x in own}
                 mine = [(x["place"], x["hash"], x["size"]) for x in own]
-                dropped.append([number[p] for p in blocks_to_drop(mine, [(x["place"], x["hash"], x["size"]) for x in other], least)])
+                found = set(blocks_to_drop(mine, [(x["place"], x["hash"], x["size"]) for x in other], least))
+                found.update(p for run in runs for p in range(run["low"], run["high"] + 1))
+                dropped.append([number[p] for p in sorted(found)])
             yield pd.DataFrame({"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "dropped": dropped})
 
     dropped = (
-        pairs.join(runs, ["doc_id", "text_hash"])
+        pairs.join(lined, ["doc_id", "text_hash"])
         .join(earlier, "first")
-        .select("doc_id", "text_hash", "lines", "earlier")
+        .select("doc_id", "text_hash", "lines", "earlier", "runs")
         .mapInPandas(align, "doc_id long, text_hash long, dropped array<int>")
         .where(F.size("dropped") > 0)
         .groupBy("doc_id", "text_hash")

@@ -130,6 +130,27 @@ def test_repeated_blocks_go_from_the_later_document(spark):
     assert {(i, t) for i, t in ODD} <= set(rows)
 
 
+def test_blocks_of_lines_that_also_stand_alone_go(spark):
+    a, b, c = ("".join(prose(i, 30))[:60] for i in (1, 2, 3))
+    texts = [(1, a), (2, b), (3, f"{a}\n{b}\n{c}"), (4, f"own\n{a}\n{b}\nend"), (5, f"{b}\n{c}\n-\n{a}\n{b}"), (6, f"{a}\nown\n{b}")]
+    rows = {r.doc_id: (r.text, r.dropped_lines) for r in drop_repeated_blocks(table(spark, texts)).collect()}
+    assert rows == {**{i: (text, 0) for i, text in texts}, 4: ("own\nend", 2), 5: ("-", 4)}
+
+
+def test_every_line_of_repeated_blocks_goes(spark):
+    draw = random.Random(4)
+    lines = ["".join(prose(i, 30))[: draw.choice((5, 20, 45, 60, 110))] for i in range(12)]
+    texts = {i: [draw.choice(lines) for _ in range(draw.randint(1, 12))] for i in range(60)}
+    want, known = {}, set()
+    for i, own in texts.items():
+        spans = [(x, y) for x in range(len(own)) for y in range(x + 1, len(own) + 1) if sum(map(len, own[x:y])) >= 100]
+        gone = {n for x, y in spans if tuple(own[x:y]) in known for n in range(x, y)}
+        known |= {tuple(own[x:y]) for x, y in spans}
+        want[i] = "\n".join(line for n, line in enumerate(own) if n not in gone)
+    rows = drop_repeated_blocks(table(spark, [(i, "\n".join(own)) for i, own in texts.items()])).collect()
+    assert {r.doc_id: r.text for r in rows} == want
+
+
 def test_chains_follow_both_documents():
     assert chains([0, 20, 40, 60], [100, 120, 5, 160]) == [[0, 1, 3], [2]]
     assert chains([], []) == []
