@@ -3,9 +3,10 @@
 Documents are cut into short passages of words, weighted by TF-IDF. One pass over them collects
 the sketch of a randomised singular value decomposition, summed over all tasks, from which each
 word gets a place in a space of ``RANK`` dimensions. A second pass compares passages with benchmark
-items by cosine there. Passages close enough are then read word by word: an item counts as
-contained if most of it is a common subsequence, or, as a paraphrase, if much of it is and its
-answer (the last sentence) stands there too.
+items by cosine there, long items piece by piece. Places that have a run of ``RUN`` words in common
+with an item are candidates too, so that no copy word for word depends on the cosine. Candidates are
+then read word by word: an item counts as contained if most of it is a common subsequence, or, as a
+paraphrase, if much of it is and its answer (the last sentence) stands there too.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizhours.llm.words import slices, word_hashes
+from bizhours.llm.words import BACK, slices, word_hashes
 from bizhours.llm.tables import mapped
 
 FEATURES = 1 << 14  # hashed words
@@ -28,7 +29,8 @@ RANK, SPARE = 64, 8
 STEP = 10  # passages begin every so many words
 PASSAGE = 4  # steps in a passage
 SCALES = (2, 4)  # steps in the windows that are compared with items, powers of two
-ITEMS = 10_000  # benchmark items searched for in one pass
+ITEMS = 10_000  # benchmark items searched for in one pass, and pieces compared at once
+RUN = 5  # words in a row that make a place a candidate
 NEAR, ALIKE = 0.6, 0.3  # least cosine in the latent space and in the random projection
 COPY, PARAPHRASE, ANSWER = 0.8, 0.6, 0.9  # shares of an item, or its answer, in common order
 
@@ -188,15 +190,64 @@ def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-9)
 
 
+def _pieces(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First row of each piece of the items, and its item; pieces are about as long as the widest window."""
+    sizes = np.diff(rows)
+    count = np.where(2 * sizes > 3 * SCALES[-1], -(-sizes // SCALES[-1]), 1)
+    item = np.repeat(np.arange(len(sizes)), count)
+    number = np.arange(len(item)) - np.repeat(np.cumsum(count) - count, count)
+    return rows[item] + number * sizes[item] // count[item], item
+
+
+def _runs(words: np.ndarray) -> np.ndarray:
+    """Hash of the ``RUN`` words from each word on."""
+    n = max(len(words) - RUN + 1, 0)
+    runs = np.zeros(n, np.uint64)
+    for i in range(RUN):
+        runs = runs * np.uint64(BACK) + words[i : i + n]
+    return runs
+
+
+class Runs:
+    """The runs of each item that the fewest items have, to look up runs of documents."""
+
+    def __init__(self, steps: np.ndarray, rows: np.ndarray) -> None:
+        words, item = steps.ravel(), np.repeat(np.arange(len(rows) - 1), np.diff(rows) * STEP)
+        runs = _runs(words)
+        last = np.arange(len(runs)) + RUN - 1
+        whole = (words[last] != 0) & (item[last] == item[: len(runs)])
+        runs, item = runs[whole], item[: len(whole)][whole]
+        _, same, count = np.unique(runs, return_inverse=True, return_counts=True)
+        fewest = np.full(len(rows) - 1, len(runs) + 1)
+        np.minimum.at(fewest, item, count[same])
+        rare = np.flatnonzero(count[same] == fewest[item])
+        rare = rare[np.argsort(runs[rare], kind="stable")]
+        self.runs, self.items = runs[rare], item[rare]
+        self.known = np.zeros(1 << 22, bool)  # by first bits, which rule out most runs at once
+        self.known[self.runs >> np.uint64(42)] = True
+
+    def find(self, steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rows of ``steps`` where a known run begins, and the item that has it."""
+        runs = _runs(steps.ravel())
+        at = np.flatnonzero(self.known[runs >> np.uint64(42)])
+        low, high = (np.searchsorted(self.runs, runs[at], side=side) for side in ("left", "right"))
+        count = high - low
+        number = np.arange(count.sum()) - np.repeat(np.cumsum(count) - count, count)
+        return np.repeat(at // STEP, count), self.items[np.repeat(low, count) + number]
+
+
 def _find(batches: Iterator[pa.RecordBatch], space: np.ndarray, items: list[Item], texts: pa.Array) -> Iterator[pa.RecordBatch]:
     steps, rows = _steps(texts)
-    targets = np.add.reduceat(_places(steps, space), rows[:-1], axis=0)
+    runs, (begins, item_of) = Runs(steps, rows), _pieces(rows)
+    targets = np.add.reduceat(_places(steps, space), begins, axis=0)
     latent, projected = np.ascontiguousarray(_unit(targets[:, :RANK]).T), _unit(targets[:, RANK:])
     for batch in slices(batches, "text"):
         steps, rows = _steps(batch.column("text"), spare=max(SCALES))
         windows, width = _places(steps, space), 1
         text_of = np.repeat(np.arange(len(batch)), np.diff(rows))
         near: dict[tuple[int, int], set[int]] = {}
+        for r, i in zip(*(x.tolist() for x in runs.find(steps)), strict=True):
+            near.setdefault((int(text_of[r]), i), set()).add(r)
         for scale in SCALES:
             while width < scale:
                 windows[:-width] += windows[width:]
@@ -204,10 +255,12 @@ def _find(batches: Iterator[pa.RecordBatch], space: np.ndarray, items: list[Item
             for at in range(0, len(windows), 4096):
                 part = windows[at : at + 4096]
                 lengths = np.sqrt(np.einsum("ij,ij->i", part[:, :RANK], part[:, :RANK]))[:, None]
-                row, item = np.nonzero(part[:, :RANK] @ latent > NEAR * lengths)
-                alike = np.einsum("ij,ij->i", _unit(part[row, RANK:]), projected[item]) >= ALIKE
-                for r, i in zip((row[alike] + at).tolist(), item[alike].tolist(), strict=True):
-                    near.setdefault((int(text_of[r]), i), set()).add(r)
+                for first in range(0, len(item_of), ITEMS):
+                    row, piece = np.nonzero(part[:, :RANK] @ latent[:, first : first + ITEMS] > NEAR * lengths)
+                    piece += first
+                    alike = np.einsum("ij,ij->i", _unit(part[row, RANK:]), projected[piece]) >= ALIKE
+                    for r, i in zip((row[alike] + at).tolist(), item_of[piece[alike]].tolist(), strict=True):
+                        near.setdefault((int(text_of[r]), i), set()).add(r)
         found = []
         for (text, i), windows_near in near.items():
             margin = items[i].size // STEP + 1

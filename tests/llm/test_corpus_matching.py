@@ -31,6 +31,16 @@ def test_copies_and_paraphrases_of_items_are_found(spark):
     assert find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame([], "item_id long, text string")).count() == 0
 
 
+def test_items_of_all_lengths_are_found(spark):
+    draw = random.Random(2)
+    items = [(i, prose(draw, n)) for i, n in enumerate([*range(5, 60), 75, 100, 150, 200, 300, 400, 500])]
+    docs = [(i, f"{prose(draw, 100 + i % 17)} {text} {prose(draw, 150)}") for i, text in items]
+    words = items[-3][1].split()
+    docs.append((900, f"{prose(draw, 33)} {' '.join(prose(draw, 1) if n % 6 == 5 else w for n, w in enumerate(words))} {prose(draw, 80)}"))
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i, _ in items), (900, items[-3][0])]
+
+
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"), ("example.com", "/x", "block")]
 
 
