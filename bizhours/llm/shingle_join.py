@@ -25,11 +25,11 @@ from functools import partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bizhours.llm.components import components
-from bizhours.llm.tables import mapped, sent, stored
+from bizhours.llm.tables import mapped, stored
 from bizhours.llm.words import STEP, mix, shingle_sets, slices
 
 SMALL = 128  # sets up to this size are routed by single shingles
@@ -101,7 +101,7 @@ def _load(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
     """Replace the text by its set."""
     for batch in slices(batches, "text"):
         sets = pa.array([s.tobytes() for s in shingle_sets(batch.column("text"), size)], pa.binary())
-        yield pa.record_batch([batch.column("doc_id"), batch.column("places"), sets], names=["doc_id", "places", "shingles"])
+        yield pa.record_batch([*(batch.column(c) for c in ("doc_id", "area", "block", "blocks")), sets], names=["doc_id", "area", "block", "blocks", "shingles"])
 
 
 def _gather(begins: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -159,29 +159,36 @@ def _search(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _places(members: DataFrame) -> DataFrame:
-    """Where each document that may have links is searched.
+def _areas(members: DataFrame) -> DataFrame:
+    """Where each document that may have links is searched, in one short row.
 
-    Small components share a place; one of more than ``BLOCK`` shingles is cut into blocks, and
-    every two of its blocks meet in a place.
+    Small components share an area; one of more than ``BLOCK`` shingles has its own, cut into blocks.
     """
     members = members.where("node is not null").select("node", "n", "component")
     totals = members.groupBy("component").agg(F.sum("n").alias("total"))
     bins = -(-(totals.agg(F.sum("total")).first()[0] or 1) // BLOCK)
-    whole = F.struct(F.concat(F.lit("bin "), F.pmod(F.xxhash64("component"), F.lit(bins))).alias("place"), F.lit(0).alias("side"))
-    cut = F.transform(
+    shared = F.concat(F.lit("bin "), F.pmod(F.xxhash64("component"), F.lit(bins)))
+    return (
+        members.join(totals, "component")
+        .withColumn("blocks", F.ceil(F.col("total") / BLOCK).cast("int"))
+        .select(
+            F.col("node").alias("doc_id"),
+            F.when(F.col("blocks") == 1, shared).otherwise(F.col("component").cast("string")).alias("area"),
+            F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"),
+            "blocks",
+        )
+    )
+
+
+def _places() -> Column:
+    """The places of a document in its area: every two blocks meet in one."""
+    return F.transform(
         F.sequence(F.lit(0), F.col("blocks") - 1),
         lambda other: F.struct(
-            F.concat_ws(" ", "component", F.least("block", other), F.greatest("block", other)).alias("place"),
+            F.concat_ws(" ", "area", F.least("block", other), F.greatest("block", other)).alias("place"),
             F.col("block").alias("side"),
         ),
     )
-    return (
-        members.join(totals, "component")
-        .withColumn("blocks", F.ceil(F.col("total") / BLOCK).cast("int"))
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-        .select(F.col("node").alias("doc_id"), F.when(F.col("blocks") == 1, F.array(whole)).otherwise(cut).alias("places"))
-    )
 
 
 def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
@@ -202,14 +209,14 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> Dat
     met = routed.groupBy("route").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
     maybe = components(routed.join(met, "route").select("a", "b"))
 
-    places = stored(_places(classes.join(maybe.withColumnRenamed("node", "set1"), "set1")), "search-places")
-    loaded = mapped(columns.join(sent(places), "doc_id"), partial(_load, size=words), "doc_id long, places array<struct<place: string, side: int>>, shingles binary")
+    areas = stored(_areas(classes.join(maybe.withColumnRenamed("node", "set1"), "set1")), "search-areas")
+    loaded = mapped(columns.join(areas, "doc_id"), partial(_load, size=words), "doc_id long, area string, block int, blocks int, shingles binary")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         return _search(rows, percent)
 
     found = (
-        loaded.select("doc_id", "shingles", F.inline("places"))
+        loaded.select("doc_id", "shingles", F.inline(_places()))
         .groupBy("place")
         .applyInPandas(search, "a long, b long")
     )
@@ -229,9 +236,9 @@ def one_of_each_group(docs: DataFrame, groups: DataFrame) -> DataFrame:
     stays.
     """
     dropped = stored(groups.where("component_id <> doc_id").select("doc_id").distinct(), "near-duplicates")
-    kept = docs.join(sent(dropped), "doc_id", "left_anti").select(docs.columns)
+    kept = docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
     repeated = stored(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id"), "repeated-ids")
     if repeated.isEmpty():
         return kept
-    repeats = kept.join(sent(repeated), "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
-    return kept.join(sent(repeated), "doc_id", "left_anti").select(docs.columns).union(repeats)
+    repeats = kept.join(repeated, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    return kept.join(repeated, "doc_id", "left_anti").select(docs.columns).union(repeats)

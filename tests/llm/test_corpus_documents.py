@@ -12,8 +12,9 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from bizhours.llm import language_id
+from bizhours.llm import language_id, shingle_join
 from bizhours.llm.exact_dedup import CuckooIndex, digests, exact_duplicates, update_index
 from bizhours.llm.line_dedup import drop_repeated_blocks, patience
 from bizhours.llm.packed_ids import pack, unpack
@@ -102,6 +103,20 @@ def test_similar_documents_match_all_pairs(spark, size, percent):
     assert found == groups_by_hand(texts, size, percent)
 
 
+def test_large_components_are_searched_without_a_broadcast_of_documents(spark, monkeypatch):
+    def refuse(df):
+        raise AssertionError("rows of documents are not to pass through the driver")
+
+    monkeypatch.setattr(shingle_join, "BLOCK", 300)
+    monkeypatch.setattr(F, "broadcast", refuse)
+    quoted = prose(50, 20)
+    texts = [(i, " ".join(quoted + prose(51 + i // 3, 30 + i // 3) + ["more"] * (i % 3))) for i in range(60)]
+    docs = table(spark, texts)
+    found = similar_documents(docs, 3, 90)
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in found.collect()} == groups_by_hand(texts, 3, 90)
+    assert one_of_each_group(docs, found).count() == len({component for _, component in groups_by_hand(texts, 3, 90).values()})
+
+
 def test_one_document_of_each_group_stays(spark):
     same = " ".join(prose(1, 80))
     docs = table(spark, [(3, same), (2, same + " more"), (2, same + " more"), (9, "else"), (None, same), (4, None)])
