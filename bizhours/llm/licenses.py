@@ -1,8 +1,8 @@
 """Licences of files in source trees.
 
-Every line of a file, and every two lines in a row, is compared with the notices of known licences
-by the cosine of their TF-IDF vectors, so a notice is found in a header, at the end or in a licence
-file alike. A file without a notice of its own takes the licence of the nearest folder above it that
+Every line of a file, every two lines in a row, and every run of as many words as a notice has,
+whatever the lines, is compared with the notices of known licences by the cosine of their TF-IDF
+vectors. So a notice is found in a header, within a long line or wrapped over many lines alike. A file without a notice of its own takes the licence of the nearest folder above it that
 has a licence file.
 """
 
@@ -68,6 +68,20 @@ def _lines(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return parts.flatten(), pc.list_parent_indices(parts).to_numpy()
 
 
+def _windows(known: np.ndarray, ends: np.ndarray, size: int, target: np.ndarray, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Begin and end of the runs of ``size`` words that may be near a notice; ``ends`` is where each word's file ends.
+
+    A word that occurs twice makes a run's vector longer than the sum used here, never shorter.
+    """
+    dots, squares = np.zeros(len(known) + 1), np.zeros(len(known) + 1)
+    np.cumsum((np.append(target, 0) * idf)[known], out=dots[1:])
+    np.cumsum((idf.astype(float) ** 2)[known], out=squares[1:])
+    low = np.arange(len(known))
+    high = np.minimum(low + size, ends)
+    near = np.flatnonzero(dots[high] - dots[low] > LEAST * np.sqrt(np.maximum(squares[high] - squares[low], 0)) - 1e-6)
+    return low[near], high[near]
+
+
 def _classify(batches: Iterator[pa.RecordBatch], names: list[str], notices: list[str], idf: np.ndarray, vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
     size = len(vocabulary)
 
@@ -79,6 +93,7 @@ def _classify(batches: Iterator[pa.RecordBatch], names: list[str], notices: list
         return counts[:, :size], np.sqrt((counts[:, :size] ** 2).sum(axis=1) + counts[:, size] * idf[size])
 
     words, starts = word_hashes(pa.array(notices, pa.string()), plain=True)
+    notice_words = np.diff(starts)
     targets, lengths = vectors(_known(words, vocabulary), np.repeat(np.arange(len(notices)), np.diff(starts)), len(notices))
     targets = (targets / lengths[:, None]).T
     for batch in slices(batches, "text"):
@@ -105,6 +120,18 @@ def _classify(batches: Iterator[pa.RecordBatch], names: list[str], notices: list
                 notice = int(cosine[top].argmax())
                 if cosine[top, notice] > max(score[file[row]], LEAST):
                     best[file[row]], score[file[row]] = notice, cosine[top, notice]
+        file_of = file[line]
+        ends = np.searchsorted(file_of, file_of, side="right")
+        for notice, n in enumerate(notice_words.tolist()):
+            lows, highs = _windows(known, ends, n, targets[:, notice], idf)
+            for at in range(0, len(lows), 4096):
+                low, count = lows[at : at + 4096], (highs - lows)[at : at + 4096]
+                window = np.repeat(np.arange(len(low)), count)
+                own, length = vectors(known[np.arange(len(window)) + np.repeat(low - np.cumsum(count) + count, count)], window, len(low))
+                cosine = own @ targets[:, notice] / np.maximum(length, 1e-9)
+                for row, near in zip(file_of[low].tolist(), cosine.tolist(), strict=True):
+                    if near > max(score[row], LEAST):
+                        best[row], score[row] = notice, near
         licences = pa.array([names[i] if i >= 0 else None for i in best], pa.string())
         yield pa.record_batch([batch.column("path"), licences, pa.array(np.where(best >= 0, score, 0.0))], names=["path", "license", "score"])
 

@@ -62,6 +62,21 @@ def test_verdicts_match_the_rules_read_one_by_one(spark):
     assert found == {i: judged_by_hand(u) for i, u in enumerate([*urls, *urls[:5]])}
 
 
+def test_notices_are_found_whatever_the_lines(spark):
+    draw = random.Random(3)
+    grant = "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files".split()
+    files = [
+        ("min.js", f"/*! {prose(draw, 9)} | Released under the MIT License. */{prose(draw, 200)}"),
+        ("README", f"{prose(draw, 40)}. This work is licensed under the GNU General Public License, version 3. {prose(draw, 30)}\n{prose(draw, 9)}"),
+        ("wrapped.c", "\n".join([prose(draw, 20), *(f" * {' '.join(grant[i : i + 3])}" for i in range(0, len(grant), 3)), prose(draw, 20)])),
+        ("plain", prose(draw, 300)),
+        ("apart", f"{prose(draw, 5)} released under\n{prose(draw, 9)} the MIT"),
+        ("next", "License"),
+    ]
+    found = {r.path: r.license for r in file_licenses(spark.createDataFrame(files, "path string, text string").coalesce(1)).collect()}
+    assert found == {"min.js": "MIT", "README": "GPL-3.0", "wrapped.c": "MIT", "plain": None, "apart": None, "next": None}
+
+
 def test_files_inherit_the_nearest_license(spark):
     code = "def area(a, b):\n    return a * b\n"
     files = [
