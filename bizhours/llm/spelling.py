@@ -10,13 +10,15 @@ one letter, either their first or their second halves agree: every word starts i
 trie of words and in the middle of one of reversed words, where few words are left.
 
 Words of more than ``LONGEST`` letters, of which no language has many, would need a level for each
-letter. They meet words with an equal half instead, and their distance is checked.
+letter. They meet words with an equal half instead, and the other halves are compared.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -102,6 +104,19 @@ def _trie_neighbours(words: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels).select(read("spelled").alias("a"), read("node").alias("b"))
 
 
+@F.pandas_udf("boolean")
+def _one_edit(longer: pd.Series, other: pd.Series) -> pd.Series:
+    """Whether a word becomes the other, as long or a letter shorter, by changing or dropping a letter."""
+
+    def near(a: str, b: str) -> bool:
+        x, y = (np.frombuffer(word.encode("utf-32-le"), np.uint32) for word in (a, b))
+        apart = np.flatnonzero(x[: len(y)] != y)
+        at = apart[0] if len(apart) else len(y)
+        return np.array_equal(x[at + 1 :], y[at + (len(x) == len(y)) :])
+
+    return pd.Series([near(a, b) for a, b in zip(longer, other, strict=True)], dtype=bool)
+
+
 def _long_neighbours(words: DataFrame) -> DataFrame:
     """The same for words of more than ``LONGEST`` letters, by equal halves."""
     size = F.char_length("word")
@@ -113,7 +128,7 @@ def _long_neighbours(words: DataFrame) -> DataFrame:
 
     longer = words.where(size > LONGEST).select(F.col("word").alias("a"), F.inline(halves(size)))
     other = words.where(size >= LONGEST).select(F.col("word").alias("b"), F.inline(F.concat(halves(size), halves(size + 1))))
-    return longer.join(other, ["of", "side", "half"]).where("a <> b").where(F.levenshtein("a", "b", 1) == 1).select("a", "b")
+    return longer.join(other, ["of", "side", "half"]).where("a <> b").where(_one_edit("a", "b")).select("a", "b")
 
 
 def neighbours(words: DataFrame) -> DataFrame:
