@@ -18,6 +18,7 @@ from bizhours.llm.line_dedup import drop_repeated_blocks
 from bizhours.llm.passages import shared_passages
 from bizhours.llm.shingle_join import similar_documents
 from bizhours.llm.source_mix import words_taken
+from bizhours.llm.token_alignment import align_tokenizers
 from bizhours.llm.token_ids import read_token_ids, write_token_ids
 from bizhours.llm.url_rules import judge_urls
 from bizhours.sinks.storage import fresh_dir
@@ -63,6 +64,15 @@ def token_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_and_read_ids(spark, read_table(spark, data_dir, "documents"))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of a byte-level tokenizer and of a piece model cover each document.
+
+    The files are ``byte_bpe_50k.json`` and ``piece_bpe_32k.model`` in the folder that ``TOKENIZER_DIR`` names.
+    """
+    bytes_path, pieces_path = (os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model"))
+    return align_tokenizers(read_table(spark, data_dir, "documents"), bytes_path, pieces_path)
+
+
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Language of every document, learned from two thirds of those with a label."""
     docs = read_table(spark, data_dir, "documents").withColumn("held_out", F.crc32(F.col("doc_id").cast("string")) % 3 == 1)

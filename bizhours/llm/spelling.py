@@ -15,26 +15,53 @@ letter. They meet words with an equal half instead, and the other halves are com
 
 from __future__ import annotations
 
+import re
+from collections import Counter
+from collections.abc import Iterator
 from functools import reduce
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
-from bizhours.llm.tables import stored
+from bizhours.llm.tables import mapped, stored
+from bizhours.llm.words import slices
 
-LETTERS = "[A-Za-zÀ-ÿ]+"
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+LETTERS = re.compile("[A-Za-zÀ-ÿ]+")
+TOGETHER = 1 << 24
 LONGEST = 48
 AHEAD, BACK = ">", "<"  # first letter of a node: which trie it is in
 
 
+def runs(text: str | None) -> list[str]:
+    """The runs of letters in a text, A-Z as a-z."""
+    return LETTERS.findall((text or "").encode().lower().decode())  # of bytes: ASCII only
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Words of each ``TOGETHER`` bytes of text with their counts."""
+    counts, size = Counter(), 0
+
+    def counted() -> pa.RecordBatch:
+        return pa.record_batch([pa.array(counts.keys(), pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
+
+    for batch in slices(batches, "text"):
+        for text in batch.column("text"):
+            counts.update(runs(text.as_py()))
+        size += batch.nbytes
+        if size >= TOGETHER:
+            yield counted()
+            counts, size = Counter(), 0
+    yield counted()
+
+
 def word_counts(docs: DataFrame, least_letters: int = 5, least_count: int = 3) -> DataFrame:
     """``word`` and its number ``n`` of occurrences in all texts, A-Z taken as a-z."""
-    text = F.translate(F.col("text").cast("string"), UPPER, LOWER)
-    words = docs.select(F.explode(F.regexp_extract_all(text, F.lit(LETTERS), F.lit(0))).alias("word"))
-    return words.where(F.char_length("word") >= least_letters).groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= least_count)
+    words = mapped(docs.select(F.col("text").cast("string").alias("text")), _count, "word string, n long")
+    return words.where(F.char_length("word") >= least_letters).groupBy("word").agg(F.sum("n").alias("n")).where(F.col("n") >= least_count)
 
 
 def _searches(words: DataFrame) -> DataFrame:
@@ -104,7 +131,7 @@ def _trie_neighbours(words: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, levels).select(read("spelled").alias("a"), read("node").alias("b"))
 
 
-@F.pandas_udf("boolean")
+@F.pandas_udf(BooleanType())
 def _one_edit(longer: pd.Series, other: pd.Series) -> pd.Series:
     """Whether a word becomes the other, as long or a letter shorter, by changing or dropping a letter."""
 
