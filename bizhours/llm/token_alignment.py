@@ -18,13 +18,14 @@ begin with such a blank, and each task remembers the stretches that it has seen
 
 from __future__ import annotations
 
+import os
 import re
 from array import array
 from collections.abc import Iterator
 from functools import partial
 from hashlib import sha256
 from heapq import merge
-from itertools import groupby
+from itertools import chain, compress, count, groupby
 
 import numpy as np
 import pyarrow as pa
@@ -58,6 +59,7 @@ class Aligner:
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task for each core already
         self.first, self.second = Tokenizer.from_file(bytes_path), SentencePieceProcessor(model_file=pieces_path)
         self.first.encode_special_tokens = True
         symbols = byte_symbols()
@@ -67,50 +69,74 @@ class Aligner:
         self.second_bytes = [bytes([int(x[3:5], 16)]) if self.second.is_byte(i) else x.replace("▁", " ").encode() for i, x in enumerate(pieces)]
         # stretches stand alone only if no piece goes on after a blank inside it
         self.apart = not any(re.search(r"[^▁]▁", x) for x in pieces)
-        self.known: dict[str, tuple | None] = {}
-        self.size = 0
-
-    def _align(self, text: str, first: list[int], second: list[int]) -> tuple | None:
-        """Ids by group as text, numbers of both sides' tokens and of groups, and the linked pairs.
-
-        None if the tokens of a side do not spell out the text.
+        self.first_sizes, self.second_sizes = (np.array(list(map(len, side))) for side in (self.first_bytes, self.second_bytes))
+        self.digits = np.array([str(i) for i in range(max(len(entries), len(pieces)))], object)
+        self.forget()
+
+    def forget(self) -> None:
+        self.known: dict[str, int] = {}  # number of each stretch, -1 if its tokens do not spell it out
+        self.groups: list[str] = []  # and by number: its ids by group,
+        self.sizes = array("q")  # its tokens of both sides, groups and links,
+        self.pairs = array("q")  # and the linked ids of all stretches
+        self.held = 0
+
+    def learn(self, new: list[str]) -> None:
+        """Align stretches, all at once: their bytes one after the other are one long text."""
+        first = [x.ids for x in self.first.encode_batch_fast(new, add_special_tokens=False)]
+        second = self.second.encode([part[1:] for part in new], num_threads=1)
+        one, two = self.first_bytes.__getitem__, self.second_bytes.__getitem__
+        good = [b"".join(map(one, x)) == part.encode() == b"".join(map(two, y)) for part, x, y in zip(new, first, second, strict=True)]
+        numbers = count(len(self.groups))
+        self.known.update((part, next(numbers) if fine else -1) for part, fine in zip(new, good, strict=True))
+        first, second = list(compress(first, good)), list(compress(second, good))
+        if not first:
+            return
+
+        ids = [np.fromiter(chain.from_iterable(side), np.int64) for side in (first, second)]
+        tokens = [np.array(list(map(len, side))) for side in (first, second)]
+        ends = [np.cumsum(sizes[i]) for sizes, i in zip((self.first_sizes, self.second_sizes), ids, strict=True)]
+        parts = ends[0][np.cumsum(tokens[0]) - 1]
+        every = np.sort(np.concatenate(ends), kind="stable")
+        last = np.append(every[1:] != every[:-1], True)
+        cuts = every[~last]  # where tokens of both sides end
+
+        # groups in order, each with the first side's tokens before the second's
+        side = np.repeat([0, 1], list(map(len, ids)))
+        order = np.argsort(np.searchsorted(cuts, np.concatenate(ends)) * 2 + side, kind="stable")
+        side, done = side[order], np.isin(np.concatenate(ends)[order], parts)
+        turn = np.append(side[1:] != side[:-1], True)
+        marks = np.array([",", "|", ";", "\n"], object)[turn * (1 + side + (side & done))]
+        written = np.stack([self.digits[np.concatenate(ids)[order]], marks], axis=1)
+        self.groups += "".join(written.ravel().tolist()).split("\n")[:-1]
+
+        # a link begins wherever a token of either side does
+        begins = np.append(0, every[last][:-1])
+        left, right = (i[np.searchsorted(e, begins, side="right")] for i, e in zip(ids, ends, strict=True))
+        self.pairs.frombytes((left * PAIR + right).tobytes())
+        groups, links = np.bincount(np.searchsorted(parts, cuts)), np.bincount(np.searchsorted(parts, begins, side="right"))
+        self.sizes.frombytes(np.stack([*tokens, groups, links], axis=1).tobytes())
+        self.held += sum(map(len, new)) + 250 * len(new) + 8 * len(begins)
+
+    def align(self, texts: list[str | None]) -> tuple[np.ndarray, list[str], np.ndarray]:
+        """For each text its tokens of both sides, groups and links, and its ids by group; then all linked pairs.
+
+        Texts that are null or empty or not spelled out have none.
         """
-        spelled = text.encode()
-        if any(b"".join(map(of.__getitem__, ids)) != spelled for of, ids in ((self.first_bytes, first), (self.second_bytes, second))):
-            return None
-        pairs, groups = array("q"), []
-        i = j = begin_i = begin_j = 0
-        ahead = len(self.first_bytes[first[0]]) - len(self.second_bytes[second[0]])  # by how much the first side ends later
-        while True:
-            pairs.append(first[i] * PAIR + second[j])
-            both = ahead == 0
-            if both:
-                groups.append(",".join(map(str, first[begin_i : i + 1])) + "|" + ",".join(map(str, second[begin_j : j + 1])))
-                begin_i, begin_j = i + 1, j + 1
-                if begin_i == len(first):
-                    return ";".join(groups), len(first), len(second), len(groups), pairs.tobytes()
-            if both or ahead > 0:
-                j += 1
-                ahead -= len(self.second_bytes[second[j]])
-                if not both:
-                    continue
-            i += 1
-            ahead += len(self.first_bytes[first[i]])
-
-    def align(self, texts: list[str | None]) -> list[list[tuple]]:
-        """The alignments of each text's stretches; none if it is null, empty or not spelled out."""
-        if self.size > KNOWN:
-            self.known.clear()
-            self.size = 0
+        if self.held > KNOWN:
+            self.forget()
         cut = [[] if not text else STRETCH.findall(" " + text) if self.apart else [" " + text] for text in texts]
-        new = list({part for parts in cut for part in parts} - self.known.keys())
-        first = self.first.encode_batch_fast(new, add_special_tokens=False)
-        second = self.second.encode([part[1:] for part in new], num_threads=1)
-        for part, a, b in zip(new, first, second, strict=True):
-            found = self.known[part] = self._align(part, a.ids, b)
-            self.size += len(part) + 300 + (len(found[0]) + len(found[-1]) if found else 0)
-        aligned = [list(map(self.known.__getitem__, parts)) for parts in cut]
-        return [[] if None in parts else parts for parts in aligned]
+        self.learn(list(set(chain.from_iterable(cut)) - self.known.keys()))
+        numbers = [list(map(self.known.__getitem__, parts)) for parts in cut]
+        numbers = [[] if -1 in own else own for own in numbers]
+        groups = [";".join(map(self.groups.__getitem__, own)) for own in numbers]
+
+        sizes = np.array(self.sizes).reshape(-1, 4)
+        flat = np.fromiter(chain.from_iterable(numbers), np.int64)
+        links, before = sizes[flat, 3], np.cumsum(sizes[:, 3]) - sizes[:, 3]
+        at = np.repeat(before[flat] - (np.cumsum(links) - links), links) + np.arange(links.sum())
+        totals = np.concatenate([np.zeros((1, 4), np.int64), np.cumsum(sizes[flat], axis=0)])
+        ends = np.cumsum([0, *map(len, numbers)])
+        return totals[ends[1:]] - totals[ends[:-1]], groups, np.array(self.pairs)[at]
 
 
 RUNS = """run long, places array<struct<place: long, head: binary, body: binary>>, docs array<struct<
@@ -158,17 +184,16 @@ def _align(batches: Iterator[pa.RecordBatch], bytes_path: str, pieces_path: str)
 
     def written() -> pa.RecordBatch:
         owner = np.repeat(np.arange(len(docs)), [doc["n_links"] for doc in docs])
-        row = {"run": run, "places": _places(np.frombuffer(b"".join(pairs), np.int64), owner), "docs": docs}
+        row = {"run": run, "places": _places(np.concatenate(pairs), owner), "docs": docs}
         return pa.RecordBatch.from_pylist([row], pa.schema({"run": pa.int64(), "places": pa.list_(PLACE), "docs": pa.list_(DOC)}))
 
     for batch in slices(batches, "text"):
         aligner = aligner or Aligner(bytes_path, pieces_path)
-        for doc_id, parts in zip(batch.column("doc_id").to_pylist(), aligner.align(batch.column("text").to_pylist()), strict=True):
-            groups, a, b, n, links = zip(*parts, strict=True) if parts else [()] * 5
-            own = b"".join(links)
-            pairs.append(own)
-            digest = sha256(";".join(groups).encode()).hexdigest() if parts else ""
-            docs.append({"doc_id": doc_id, "n_a": sum(a), "n_b": sum(b), "n_groups": sum(n), "n_links": len(own) // 8, "groups_sha256": digest})
+        sizes, groups, links = aligner.align(batch.column("text").to_pylist())
+        pairs.append(links)
+        for doc_id, own, text in zip(batch.column("doc_id").to_pylist(), sizes.tolist(), groups, strict=True):
+            digest = sha256(text.encode()).hexdigest() if text else ""
+            docs.append(dict(zip(("doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256"), (doc_id, *own, digest), strict=True)))
         size += batch.nbytes
         if size >= RUN:
             yield written()
