@@ -88,7 +88,7 @@ def test_fractions_outside_range_are_rejected(spark):
 
 @pytest.mark.parametrize(
     "values, ps, expected",
-    [([15, 20, 35, 40, 50], [0.05, 0.3, 0.4, 0.5, 1.0], [15, 20, 20, 35, 50]), ([15], [0.05, 0.3, 0.4, 0.5, 1.0], [15] * 5)],
+    [([8, -3, 8, 120, 64, 7, 31], [0.1, 0.45, 0.6, 0.99], [-3, 8, 31, 120]), ([77], [0.2, 0.9], [77, 77])],
 )
 def test_nearest_rank_of_integers(spark, values, ps, expected):
     df = spark.createDataFrame([("g", v) for v in values], "g string, v bigint")
