@@ -15,6 +15,7 @@ from bizhours.llm import language_id
 from bizhours.llm.decontaminate import find_leaks
 from bizhours.llm.exact_dedup import exact_duplicates
 from bizhours.llm.line_dedup import drop_repeated_blocks
+from bizhours.llm.near_copies import near_copies
 from bizhours.llm.passages import shared_passages
 from bizhours.llm.shingle_join import similar_documents
 from bizhours.llm.source_mix import words_taken
@@ -49,6 +50,11 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return similar_documents(read_table(spark, data_dir, "documents"), words=3, percent=90)
 
 
+def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents whose four-word shingles overlap by four fifths, and the one that stays."""
+    return near_copies(read_table(spark, data_dir, "documents"), words=4, percent=80)
+
+
 def write_and_read_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """Write ``docs`` to new token files; place, length and checksum of each, read back from them.
 
