@@ -56,23 +56,29 @@ def _all_stars(links: DataFrame) -> bool:
     return nodes.where("up > 1 or (up = 1 and least = 0)").isEmpty()
 
 
+def _on_least(links: DataFrame) -> DataFrame:
+    """Hang each node and its smaller neighbours onto the smallest of them."""
+    least = links.groupBy("a").agg(F.min("b").alias("least"))
+    hung = links.join(least, "a").select(F.inline(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+    return _contracted(stored(hung.where("a <> b").distinct(), "links"))
+
+
 def components(links: DataFrame) -> DataFrame:
     """``node`` and ``component``, the smallest node reachable, for every node of a link.
 
     ``links`` has the long columns ``a`` and ``b``; links with a null, or of a node with itself, count
-    for nothing. Each task first contracts the links it holds into stars, so a node with very many
-    links keeps a few for each task. Then large-star and small-star steps join the stars of different
-    tasks, until every node points at its component's smallest: each step hangs a node's neighbours
-    onto the smallest of them, so even a chain of n links needs about log n rounds. Links stay in
-    Spark tables throughout, written after each round.
+    for nothing. A node's smaller neighbours are hung onto the smallest of them first, so that a node
+    with very many links is in few tasks. Each task contracts the links it holds into stars. Then
+    large-star and small-star steps join the stars of different tasks, until every node points at its
+    component's smallest: each step hangs a node's neighbours onto the smallest of them, so even a
+    chain of n links needs about log n rounds. Links stay in Spark tables throughout, written after
+    each round.
     """
-    stars = _contracted(stored(links.where("a <> b").select("a", "b").mapInArrow(_contract, LINKS).distinct(), "links"))
+    downward = links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    stars = _on_least(stored(downward.distinct(), "links"))
     while not _all_stars(stars):
         least = stars.groupBy("a").agg(F.min("b").alias("least"))
         above = least.select(F.col("a").alias("b"), "least")
-        large = stars.join(above, "b", "left").select("a", F.coalesce("least", "b").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.inline(F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
-        stars = _contracted(stored(small.where("a <> b").distinct(), "links"))
+        stars = _on_least(stars.join(above, "b", "left").select("a", F.coalesce("least", "b").alias("b")).distinct())
     found = stars.select(F.col("a").alias("node"), F.col("b").alias("component"))
     return found.union(stars.select("b", "b").distinct())

@@ -157,7 +157,7 @@ def _checked(docs: DataFrame, members: DataFrame, size: int, percent: int) -> Da
     """Links among ``members`` (``key``, ``node``, ``family``, ``parts``, ``everywhere``), by their whole sets."""
     own = F.array(F.pmod(F.xxhash64("node"), F.col("parts")))
     part = F.explode(F.when(F.col("everywhere"), F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).otherwise(own)).alias("part")
-    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text").join(members, "key").select("family", "parts", "everywhere", "node", "text")
+    texts = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("key"), "text").join(members.hint("merge"), "key").select("family", "parts", "everywhere", "node", "text")
     sets = mapped(texts, partial(_load, size=size), "family long, parts long, everywhere boolean, node long, shingles binary")
     dealt = sets.select("family", part, "node", "shingles").repartition("family", "part").sortWithinPartitions("family", "part")
     return stored(mapped(dealt, partial(_linked, percent=percent), "a long, b long"), "checked-links")

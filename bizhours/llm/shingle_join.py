@@ -210,7 +210,7 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> Dat
     maybe = components(routed.join(met, "route").select("a", "b"))
 
     areas = stored(_areas(classes.join(maybe.withColumnRenamed("node", "set1"), "set1")), "search-areas")
-    loaded = mapped(columns.join(areas, "doc_id"), partial(_load, size=words), "doc_id long, area string, block int, blocks int, shingles binary")
+    loaded = mapped(columns.join(areas.hint("merge"), "doc_id"), partial(_load, size=words), "doc_id long, area string, block int, blocks int, shingles binary")
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         return _search(rows, percent)

@@ -6,6 +6,7 @@ executor are taken care of. Each row is a chunk of whole documents:
 ======== ======= =============================================================
 part     int     place of the file in the order of documents
 chunk    int     place of the chunk in its file
+before   long    ids in the file's earlier chunks
 n_ids    long    ids in the chunk
 doc_ids  binary  the chunk's documents, little-endian 64-bit integers
 lengths  binary  ids of each document, little-endian 64-bit integers
@@ -19,11 +20,11 @@ from __future__ import annotations
 from array import array
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
 from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -31,9 +32,12 @@ from bizhours.llm.packed_ids import pack, unpack
 from bizhours.llm.words import slices
 from bizhours.llm.tables import mapped
 
-FILES = "part int, chunk int, n_ids long, doc_ids binary, lengths binary, words binary, blocks binary"
+FILES = "part int, chunk int, before long, n_ids long, doc_ids binary, lengths binary, words binary, blocks binary"
 KNOWN = 400_000  # words whose ids a task remembers
-CHUNK = 1 << 19  # bytes of text in a chunk, unless one document has more
+LONGEST = 64  # bytes of such a word
+FILE = 1 << 25  # bytes of text in a file, about
+MOST = 20_000  # files; with more text, they are larger
+CHUNK = 1 << 19  # bytes of ids in a chunk, unless one document has more
 
 
 class Encoder:
@@ -48,16 +52,18 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.words = _Words(self.tokenizer) if self._drops_space() else None
+        self.special = [token.content.encode().lower() for token in self.tokenizer.get_added_tokens_decoder().values()]
 
     def _drops_space(self) -> bool:
         return encode(self.tokenizer, "Ab, c\n\t\u00e9t\u00e9.") == b"".join(encode(self.tokenizer, x) for x in ("ab", ",", "c", "\u00e9t\u00e9", "."))
 
     def encode(self, text: str) -> bytes:
-        if self.words is None:
+        lowered = text.encode().lower()  # of bytes: ASCII only
+        if self.words is None or any(token in lowered for token in self.special):  # which count in their own case only
             return encode(self.tokenizer, text)
         if len(self.words) > KNOWN:
             self.words.clear()
-        return b"".join(map(self.words.__getitem__, text.encode().lower().split()))  # of bytes: ASCII only
+        return b"".join(map(self.words.__getitem__, lowered.split()))
 
 
 def encode(tokenizer, text: str) -> bytes:
@@ -85,22 +91,55 @@ class _Words(dict):
             word = key.decode()
             plain = self.by_model and word.isalpha() and word.islower() and is_normalized("NFC", word)
             ids = self._ask_model(word) if plain else encode(self.tokenizer, word)
-        self[key] = ids
+        if len(key) <= LONGEST:
+            self[key] = ids
         return ids
 
 
-def _write(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int) -> Iterator[pa.RecordBatch]:
-    encoder, part, last = None, TaskContext.get().partitionId(), np.array([end], "<u4").tobytes()
-    for chunk, batch in enumerate(slices(batches, "text", CHUNK)):
+def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int, bounds: list[int]) -> Iterator[pa.RecordBatch]:
+    """Replace the text by its number of ids and the ids, in as few bytes each as the largest needs."""
+    encoder, last = None, np.array([end], "<u4").tobytes()
+    for batch in slices(batches, "text", CHUNK):
         encoder = encoder or Encoder(tokenizer)
-        texts = [encoder.encode(text.as_py() or "") + last for text in batch.column("text")]
-        ids = np.frombuffer(b"".join(texts), "<u4")
-        words, blocks = pack(ids)
-        lengths = np.array([len(x) // 4 for x in texts], "<i8")
-        row = [part, chunk, len(ids), batch.column("doc_id").to_numpy(zero_copy_only=False).astype("<i8").tobytes(), lengths.tobytes(), words.astype("<u8").tobytes(), blocks.astype("<u4").tobytes()]
-        kinds = [pa.int32(), pa.int32(), pa.int64(), *[pa.binary()] * 4]
-        names = ["part", "chunk", "n_ids", "doc_ids", "lengths", "words", "blocks"]
-        yield pa.record_batch([pa.array([x], kind) for x, kind in zip(row, kinds, strict=True)], names=names)
+        ids = [np.frombuffer(encoder.encode(text.as_py() or "") + last, "<u4") for text in batch.column("text")]
+        narrow = [own.astype(np.min_scalar_type(int(own.max()))).tobytes() for own in ids]
+        part = np.searchsorted(bounds, batch.column("doc_id").to_numpy(), side="right")
+        columns = [pa.array(part, pa.int32()), batch.column("doc_id"), pa.array(list(map(len, ids)), pa.int64()), pa.array(narrow, pa.binary())]
+        yield pa.record_batch(columns, names=["part", "doc_id", "n", "ids"])
+
+
+def _chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += row[2] * 4
+        if size >= CHUNK:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held
+
+
+def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = (row for batch in batches for row in zip(*(column.to_pylist() for column in batch.columns), strict=True))
+    for part, own in groupby(rows, lambda row: row[0]):
+        before = 0
+        for chunk, docs in enumerate(_chunks(own)):
+            ids = np.concatenate([np.frombuffer(narrow, f"<u{len(narrow) // n}").astype("<u4") for _, _, n, narrow in docs])
+            words, blocks = pack(ids)
+            doc_ids, lengths = (np.array([doc[i] for doc in docs], "<i8") for i in (1, 2))
+            row = [part, chunk, before, len(ids), doc_ids.tobytes(), lengths.tobytes(), words.astype("<u8").tobytes(), blocks.astype("<u4").tobytes()]
+            kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
+            names = ["part", "chunk", "before", "n_ids", "doc_ids", "lengths", "words", "blocks"]
+            yield pa.record_batch([pa.array([x], kind) for x, kind in zip(row, kinds, strict=True)], names=names)
+            before += len(ids)
+
+
+def _bounds(docs: DataFrame) -> list[int]:
+    """Ids at which new files begin, for files of about ``FILE`` bytes of text, ``MOST`` of them at most."""
+    files = min((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE + 1, MOST)
+    shares = [i / files for i in range(1, files)]
+    return sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 10 * files + 10_000)).first()[0] or [])) if shares else []
 
 
 def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
@@ -108,11 +147,14 @@ def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end: int) -> Non
 
     ``tokenizer`` is the path of a tokenizer file that every executor can read; the id ``end``
     follows each document. Null text counts as empty; rows without an id come first and are read
-    back with the id -1; rows that repeat an id are kept, one after the other.
+    back with the id -1; rows that repeat an id are kept, one after the other. Texts are encoded where
+    they are read, and only their ids move to the file that they belong to.
     """
-    ordered = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    ordered = ordered.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-    mapped(ordered, partial(_write, tokenizer=tokenizer, end=end), FILES).write.parquet(path)
+    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("string").alias("text"))
+    encoded = mapped(docs, partial(_encode, tokenizer=tokenizer, end=end, bounds=_bounds(docs)), "part int, doc_id long, n long, ids binary")
+    # ids that repeat are told apart by their tokens, so that reruns agree
+    ordered = encoded.repartition("part").sortWithinPartitions("part", "doc_id", "ids")
+    mapped(ordered, _write, FILES).write.parquet(path)
 
 
 IDS = "doc_id long, start long, n_tokens long, ids binary"
@@ -137,9 +179,7 @@ def read_token_ids(spark: SparkSession, path: str) -> DataFrame:
     ids as little-endian 32-bit integers.
     """
     files = spark.read.schema(FILES).parquet(path)
-    sizes = files.select("part", "chunk", "n_ids")
-    whole = sizes.groupBy("part").agg(F.sum("n_ids").alias("n"))
-    before = whole.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("before"))
-    within = F.sum("n_ids").over(Window.partitionBy("part").orderBy("chunk")) - F.col("n_ids")
-    starts = sizes.withColumn("within", within).join(before, "part").select("part", "chunk", (F.col("before") + F.col("within")).alias("start"))
-    return mapped(files.join(starts, ["part", "chunk"]).drop("part", "chunk"), _read, IDS)
+    whole = files.groupBy("part").agg(F.sum("n_ids").alias("n"))
+    earlier = whole.select("part", (F.sum("n").over(Window.orderBy("part")) - F.col("n")).alias("earlier"))
+    placed = files.join(F.broadcast(earlier), "part")  # at most MOST rows
+    return mapped(placed.withColumn("start", F.col("earlier") + F.col("before")).drop("part", "chunk", "before", "earlier"), _read, IDS)

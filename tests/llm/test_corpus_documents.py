@@ -191,16 +191,20 @@ def test_packed_ids_round_trip():
             assert (unpack(*pack(ids), n) == ids).all()
 
 
-def test_token_files_hold_every_id(spark, tmp_path):
+@pytest.mark.parametrize("file_bytes", [1 << 25, 300])
+def test_token_files_hold_every_id(spark, tmp_path, monkeypatch, file_bytes):
     tokenizers = pytest.importorskip("tokenizers")
     import os
 
+    from bizhours.llm import token_ids
     from bizhours.llm.token_ids import read_token_ids, write_token_ids
 
+    monkeypatch.setattr(token_ids, "FILE", file_bytes)
+
     folder = os.environ.get("TOKENIZER_DIR")
     if not folder:
         pytest.skip("no tokenizer files")
-    texts = [*ODD, (10, " ".join(prose(1, 500)) + " It's, we'll... ÉTÉ ΣΟΣ <|endoftext|> a\u001cb é"), (8, "12, 3.5")]
+    texts = [*ODD, (10, " ".join(prose(1, 500)) + " It's, we'll... ÉTÉ ΣΟΣ <|endoftext|> a\u001cb é"), (8, "12, 3.5"), (21, "It ends <|ENDOFTEXT|> here"), (22, "x" * 90 + ". x")]
     for name in ("word_bpe_49k.json", "byte_bpe_50k.json"):
         path = f"{tmp_path}/{name}"
         write_token_ids(table(spark, texts), path, os.path.join(folder, name), end=2)
