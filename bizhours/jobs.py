@@ -18,6 +18,8 @@ from bizhours.operators import percentiles as P
 from bizhours.operators import quality as Q
 from bizhours.operators import reviews as RV
 from bizhours.operators import schedule as SC
+from bizhours.operators import suggestions as SG
+from bizhours.plans import delivery as D
 from bizhours.plans import ingest as I
 from bizhours.plans import reports as R
 from bizhours.schemas import CITY_KEYS, DAYS, PERCENTILE_FRACTIONS, POSTAL_KEYS
@@ -483,3 +485,30 @@ def listing_rating_history(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_word_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many reviews use each word, and their mean stars."""
     return RV.word_ratings(read_table(spark, data_dir, "review"))
+
+
+# Suggestions
+
+
+def also_reviewed_listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trading listing, the ten others that most of its reviewers also reviewed."""
+    return SG.also_reviewed(load_listings(spark, data_dir), read_table(spark, data_dir, "review"))
+
+
+def nearest_open_sunday_same_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each trading listing closed on Sundays, the nearest one of a shared category that is open."""
+    listings = listings_from_table(read_table(spark, data_dir, "business"), "categories", "latitude", "longitude")
+    return SG.nearest_open_instead(listings)
+
+
+# Deliveries
+
+
+def refresh_reports_after_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merges the raw lines into copies of the stored tables, twice, and returns what the reports then hold."""
+    store = fresh_dir(spark, "store")
+    D.create_store(store, read_table(spark, data_dir, "business"), read_table(spark, data_dir, "review"))
+    lines = read_table(spark, data_dir, "business_lines"), read_table(spark, data_dir, "review_lines")
+    for name in ("first", "sent-again"):
+        D.merge_delivery(store, name, *lines)
+    return D.report_values(spark, store, D.refresh_reports(spark, store))

@@ -36,3 +36,10 @@ def fresh_dir(spark: SparkSession, name: str) -> str:
 def write_parquet(df: DataFrame, path: str) -> None:
     """Write ``df`` as a typed Parquet folder at ``path``, replacing what is there."""
     df.write.mode("overwrite").parquet(path)
+
+
+def kept(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once to the shared folder and read back, for results that later steps read again."""
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -75,14 +75,17 @@ def upsert(changes: DataFrame, table_dir: str, keys: Sequence[str], version: int
     """New snapshot ``version``: the previous one with the rows of ``changes`` replacing theirs by key.
 
     Keys compare null-safely, so a null key is a key of its own. ``changes`` are computed once: a
-    micro-batch computed twice would update the stream's state twice.
+    micro-batch computed twice would update the stream's state twice. If the caller has cached them,
+    they stay cached.
     """
-    spark = changes.sparkSession
-    changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
+    spark, own = changes.sparkSession, not changes.is_cached
+    if own:
+        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         previous = read(spark, table_dir, changes.schema, latest_version(spark, table_dir, below=version))
         cond = [previous[k].eqNullSafe(changes[k]) for k in keys]
         kept = previous.join(changes, on=cond, how="left_anti")
         write_version(kept.unionByName(changes), table_dir, version)
     finally:
-        changes.unpersist()
+        if own:
+            changes.unpersist()
