@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bizhours.llm.tables import stored
+from bizhours.llm.tables import mapped, stored
 
 TOGETHER = 1_000_000  # links contracted at once in a task
 LINKS = "a long, b long"
@@ -46,7 +46,7 @@ def _contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _contracted(links: DataFrame) -> DataFrame:
-    return stored(links.mapInArrow(_contract, LINKS), "links")
+    return stored(mapped(links, _contract, LINKS), "links")
 
 
 def _all_stars(links: DataFrame) -> bool:

@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import contextlib
+import ctypes
+import gc
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,10 +20,18 @@ def mapped(df: DataFrame, function: Callable, schema) -> DataFrame:
     """``df.mapInArrow`` in batches of about ``BATCH``, a setting that stays with the session.
 
     Spark's own batches of 64 MB exist several times over, in the executor's memory beside its heap
-    and in each of its Python workers.
+    and in each of its Python workers. Workers live on after a task, so they give back what it used.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH)
-    return df.mapInArrow(function, schema)
+
+    def tidy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+        gc.collect()
+        pa.default_memory_pool().release_unused()
+        with contextlib.suppress(AttributeError):  # only some C libraries have it
+            ctypes.CDLL(None).malloc_trim(0)
+
+    return df.mapInArrow(tidy, schema)
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:

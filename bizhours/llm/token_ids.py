@@ -33,7 +33,7 @@ from bizhours.llm.words import slices
 from bizhours.llm.tables import mapped
 
 FILES = "part int, chunk int, before long, n_ids long, doc_ids binary, lengths binary, words binary, blocks binary"
-KNOWN = 400_000  # words whose ids a task remembers
+KNOWN = 200_000  # words whose ids a task remembers
 LONGEST = 64  # bytes of such a word
 FILE = 1 << 25  # bytes of text in a file, about
 MOST = 20_000  # files; with more text, they are larger
