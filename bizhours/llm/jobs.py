@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizhours.llm import language_id
@@ -55,13 +55,14 @@ def copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_copies(read_table(spark, data_dir, "documents"), words=4, percent=80)
 
 
-def write_and_read_ids(spark: SparkSession, docs: DataFrame) -> DataFrame:
+def write_and_read_ids(spark: SparkSession, docs: DataFrame, order: Column | None = None) -> DataFrame:
     """Write ``docs`` to new token files; place, length and checksum of each, read back from them.
 
+    Documents come in ascending ``order``, by default that of their ids.
     The tokenizer is ``word_bpe_49k.json`` in the folder that ``TOKENIZER_DIR`` names.
     """
     path = fresh_dir(spark, "token-ids")
-    write_token_ids(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end=2)
+    write_token_ids(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end=2, order=order)
     return read_token_ids(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
@@ -97,8 +98,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Documents without the blocks of lines that an earlier document has."""
-    return drop_repeated_blocks(read_table(spark, data_dir, "documents"))
+    """Documents without the blocks of lines that an earlier document has, up to two changed lines in a row within."""
+    return drop_repeated_blocks(read_table(spark, data_dir, "documents"), gap=2)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

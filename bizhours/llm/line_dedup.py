@@ -6,7 +6,8 @@ share names the first of them, and each later document is paired with the first
 runs, so a run that a third of all documents have costs each of them one pair. The two documents of a
 pair are aligned by patience diff: lines that occur once in both are anchors, the longest run of
 anchors in common order stays, and equal lines next to anchors join them. Aligned blocks go from the
-later document, and so do shared runs that stand in another order there.
+later document, and so do shared runs that stand in another order there. A header in which a date or
+a name was changed is one block: its equal lines go, however short, and the changed line stays.
 """
 
 from __future__ import annotations
@@ -75,22 +76,23 @@ def _longest_ascending(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found[::-1]
 
 
-def blocks_to_drop(lines: list, earlier: list, least: int) -> list[int]:
-    """Line numbers of the aligned blocks in ``lines`` that hold at least ``least`` characters.
+def blocks_to_drop(lines: list, earlier: list, least: int, gap: int = 0) -> list[int]:
+    """Places of the aligned blocks in ``lines`` that have a run of at least ``least`` characters.
 
-    Both lists have (line number, hash, characters) of the lines that other documents share. A
-    block ends where a line of either document is not aligned.
+    Both lists have (place, hash, characters) of the lines that other documents share. A block goes
+    on over up to ``gap`` lines in a row that are not aligned, in either document; a run does not.
     """
-    found, block, size, before = [], [], 0, None
-    for i, j in [*patience([x[1] for x in lines], [x[1] for x in earlier]), (None, None)]:
-        place = None if i is None else (lines[i][0], earlier[j][0])
-        if block and (place is None or place != (before[0] + 1, before[1] + 1)):
-            found += block if size >= least else []
-            block, size = [], 0
-        if place is not None:
-            block.append(place[0])
-            size, before = size + lines[i][2], place
-    return found
+    aligned = [(lines[i][0], earlier[j][0], lines[i][2]) for i, j in patience([x[1] for x in lines], [x[1] for x in earlier])]
+    found, block, run, longest = [], [], 0, 0
+    for n, (place, other, size) in enumerate(aligned):
+        step = max(place - aligned[n - 1][0], other - aligned[n - 1][1]) if n else 1
+        if step > gap + 1:
+            found += block if longest >= least else []
+            block, longest = [], 0
+        run = run + size if step == 1 else size
+        block.append(place)
+        longest = max(longest, run)
+    return found + (block if longest >= least else [])
 
 
 def shortest_runs(sizes: np.ndarray, block: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -126,11 +128,12 @@ def _runs(batches: Iterator[pa.RecordBatch], least: int) -> Iterator[pa.RecordBa
         )
 
 
-def drop_repeated_blocks(docs: DataFrame, least: int = 100) -> DataFrame:
+def drop_repeated_blocks(docs: DataFrame, least: int = 100, gap: int = 0) -> DataFrame:
     """``docs`` (``doc_id``, ``text``) without the line blocks that an earlier document has.
 
     Earlier means a smaller id. Lines are equal up to runs of ASCII white space; blank lines are
-    passed over. A block counts if its lines have ``least`` characters together. Returns
+    passed over. A block counts if lines in a row have ``least`` characters together; up to ``gap``
+    changed lines in a row may stand between it and further equal lines that go with it. Returns
     ``doc_id``, ``text`` with the blocks removed, and ``dropped_lines``. One row per row of
     ``docs``: null text stays null, a whole copy becomes empty, and rows that share an id or have
     none are not compared with each other.
@@ -161,7 +164,7 @@ def drop_repeated_blocks(docs: DataFrame, least: int = 100) -> DataFrame:
             for own, other, runs in zip(rows["lines"], rows["earlier"], rows["runs"], strict=True):
                 number = {x["place"]: x["line"] for x in own}
                 mine = [(x["place"], x["hash"], x["size"]) for x in own]
-                found = set(blocks_to_drop(mine, [(x["place"], x["hash"], x["size"]) for x in other], least))
+                found = set(blocks_to_drop(mine, [(x["place"], x["hash"], x["size"]) for x in other], least, gap))
                 found.update(p for run in runs for p in range(run["low"], run["high"] + 1))
                 dropped.append([number[p] for p in sorted(found)])
             yield pd.DataFrame({"doc_id": rows["doc_id"], "text_hash": rows["text_hash"], "dropped": dropped})

@@ -120,8 +120,9 @@ def _chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 if len(found) >= 5000:
                     yield out()
                     found.clear()
-            mine.append(x)
-            theirs.append(y)
+            if not mine or (mine[-1], theirs[-1]) != (x, y):  # repeated rows of a document repeat its seeds
+                mine.append(x)
+                theirs.append(y)
     close()
     yield out()
 
@@ -219,4 +220,5 @@ def shared_passages(docs: DataFrame, least: int = 50, agreement: float = 0.8) ->
         chained.join(cut, ["doc_id", "low", "high"])
         .join(other, ["other_id", "other_low", "other_high"])
         .mapInArrow(partial(_align, least=least, agreement=agreement), PASSAGES)
+        .distinct()  # repeated rows of a document find the same passages
     )

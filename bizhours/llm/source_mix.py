@@ -17,6 +17,7 @@ from bizhours.llm.tables import sent, stored
 WORD = r"[^\x20\x09-\x0D]+"
 GOLDEN = 0.6180339887498949
 SLOT = 4096  # words in a slot, about
+PART = 1024  # slots in a file of mixed documents
 CELLS = 4096  # of the unit interval, where points and sources meet
 
 
@@ -141,29 +142,36 @@ def _slot_of(word: Column) -> Column:
 def words_taken(docs: DataFrame, **options) -> DataFrame:
     """For each row of ``docs``, how many words the mix takes from it, repeats counted.
 
-    Returns ``doc_id``, ``size``, ``source_size``, ``target`` (of its source) and ``taken``;
-    ``options`` are those of :func:`mix_sources`.
+    Returns ``doc_id``, ``size``, ``source_size``, ``target`` (of its source), ``taken`` and
+    ``first_slot``, where the mix first uses the row, null if it never does; ``options`` are those
+    of :func:`mix_sources`.
     """
     mixed, known = mix_sources(docs, **options)
-    taken = mixed.groupBy("doc_key").agg(F.sum(F.col("high") - F.col("low")).alias("taken"))
+    taken = mixed.groupBy("doc_key").agg(F.sum(F.col("high") - F.col("low")).alias("taken"), F.min("slot").alias("first_slot"))
     sized = known.where("size > 0").join(taken, "doc_key", "left").unionByName(known.where("size = 0"), allowMissingColumns=True)
-    return sized.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"))
+    return sized.select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("long").alias("taken"), "first_slot")
 
 
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with each row as often as the mix uses it; ``options`` are those of :func:`mix_sources`.
 
+    Rows come in the order of the mix, by the slot in which each use begins, so the files written
+    from them hold every source at its share from the first file on.
     The last document of a source ends with the word that reaches the target; its white space
     becomes single spaces there, and ``n_chars``, if there is such a column, follows. Rows that
     share an id are each written for every use of that id.
     """
     mixed, _ = mix_sources(docs, **options)
-    uses = mixed.groupBy("doc_key", "copy").agg(F.max("high").alias("words"))
-    uses = stored(uses.select(F.col("doc_key.doc_id").alias("used_id"), F.when(F.col("words") < F.col("doc_key.size"), F.col("words")).alias("words")), "uses")
+    uses = mixed.groupBy("doc_key", "copy").agg(F.max("high").alias("words"), F.min("slot").alias("slot"))
+    cut_at = F.when(F.col("words") < F.col("doc_key.size"), F.col("words")).alias("words")
+    uses = stored(uses.select(F.col("doc_key.doc_id").alias("used_id"), cut_at, "slot", "copy", F.col("doc_key.before").alias("before")), "uses")
+    parts = (uses.agg(F.max("slot")).first()[0] or 0) // PART + 1
     document = F.struct("*").alias("document")
     joined = docs.select(document).join(sent(uses), F.col("document.doc_id").eqNullSafe(F.col("used_id")))
     text = F.col("document.text")
     cut = F.array_join(F.slice(F.regexp_extract_all(text, F.lit(f"({WORD})"), F.lit(1)), F.lit(1), F.col("words").cast("int")), " ")
+    part = F.expr(f"cast(slot div {PART} as int)")
+    joined = joined.repartitionById(parts, part).sortWithinPartitions("slot", "copy", "before", "used_id")
     columns = {c: F.col(f"document.`{c}`") for c in docs.columns}
     columns["text"] = F.when(F.col("words").isNull(), text).otherwise(cut)
     if "n_chars" in columns:

@@ -30,6 +30,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def sent(df: DataFrame, rows: int = 1_000_000) -> DataFrame:
-    """``df``, marked to be sent to every executor if it has at most ``rows`` rows."""
-    return F.broadcast(df) if df.count() <= rows else df
+def sent(df: DataFrame, rows: int = 1_000_000, size: int = 1 << 26) -> DataFrame:
+    """``df``, marked to be sent to every executor if it has at most ``rows`` rows and ``size`` bytes as JSON."""
+    n, total = df.agg(F.count("*"), F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    return F.broadcast(df) if n <= rows and (total or 0) <= size else df

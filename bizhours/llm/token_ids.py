@@ -1,4 +1,4 @@
-"""Documents as token ids in packed files, in ascending order of document.
+"""Documents as token ids in packed files, in ascending order of document or any order given.
 
 A token file set is a Parquet folder that Spark writes and commits, so any store and any lost
 executor are taken care of. Each row is a chunk of whole documents:
@@ -25,7 +25,7 @@ from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bizhours.llm.packed_ids import pack, unpack
@@ -103,16 +103,16 @@ def _encode(batches: Iterator[pa.RecordBatch], tokenizer: str, end: int, bounds:
         encoder = encoder or Encoder(tokenizer)
         ids = [np.frombuffer(encoder.encode(text.as_py() or "") + last, "<u4") for text in batch.column("text")]
         narrow = [own.astype(np.min_scalar_type(int(own.max()))).tobytes() for own in ids]
-        part = np.searchsorted(bounds, batch.column("doc_id").to_numpy(), side="right")
-        columns = [pa.array(part, pa.int32()), batch.column("doc_id"), pa.array(list(map(len, ids)), pa.int64()), pa.array(narrow, pa.binary())]
-        yield pa.record_batch(columns, names=["part", "doc_id", "n", "ids"])
+        part = np.searchsorted(bounds, batch.column("place").to_numpy(), side="right")
+        columns = [pa.array(part, pa.int32()), batch.column("place"), batch.column("doc_id"), pa.array(list(map(len, ids)), pa.int64()), pa.array(narrow, pa.binary())]
+        yield pa.record_batch(columns, names=["part", "place", "doc_id", "n", "ids"])
 
 
 def _chunks(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
     held, size = [], 0
     for row in rows:
         held.append(row)
-        size += row[2] * 4
+        size += row[3] * 4
         if size >= CHUNK:
             yield held
             held, size = [], 0
@@ -125,9 +125,9 @@ def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part, own in groupby(rows, lambda row: row[0]):
         before = 0
         for chunk, docs in enumerate(_chunks(own)):
-            ids = np.concatenate([np.frombuffer(narrow, f"<u{len(narrow) // n}").astype("<u4") for _, _, n, narrow in docs])
+            ids = np.concatenate([np.frombuffer(narrow, f"<u{len(narrow) // n}").astype("<u4") for *_, n, narrow in docs])
             words, blocks = pack(ids)
-            doc_ids, lengths = (np.array([doc[i] for doc in docs], "<i8") for i in (1, 2))
+            doc_ids, lengths = (np.array([doc[i] for doc in docs], "<i8") for i in (2, 3))
             row = [part, chunk, before, len(ids), doc_ids.tobytes(), lengths.tobytes(), words.astype("<u8").tobytes(), blocks.astype("<u4").tobytes()]
             kinds = [pa.int32(), pa.int32(), pa.int64(), pa.int64(), *[pa.binary()] * 4]
             names = ["part", "chunk", "before", "n_ids", "doc_ids", "lengths", "words", "blocks"]
@@ -136,24 +136,26 @@ def _write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _bounds(docs: DataFrame) -> list[int]:
-    """Ids at which new files begin, for files of about ``FILE`` bytes of text, ``MOST`` of them at most."""
+    """Places at which new files begin, for files of about ``FILE`` bytes of text, ``MOST`` of them at most."""
     files = min((docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // FILE + 1, MOST)
     shares = [i / files for i in range(1, files)]
-    return sorted(set(docs.agg(F.percentile_approx("doc_id", shares, 10 * files + 10_000)).first()[0] or [])) if shares else []
+    return sorted(set(docs.agg(F.percentile_approx("place", shares, 10 * files + 10_000)).first()[0] or [])) if shares else []
 
 
-def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end: int) -> None:
+def write_token_ids(docs: DataFrame, path: str, tokenizer: str, end: int, order: Column | None = None) -> None:
     """Encode every whole text of ``docs`` (``doc_id``, ``text``) and write the ids to ``path``.
 
     ``tokenizer`` is the path of a tokenizer file that every executor can read; the id ``end``
     follows each document. Null text counts as empty; rows without an id come first and are read
     back with the id -1; rows that repeat an id are kept, one after the other. Texts are encoded where
-    they are read, and only their ids move to the file that they belong to.
+    they are read, and only their ids move to the file that they belong to. Documents are written by
+    ascending id, or by ascending ``order``, a whole number for each.
     """
-    docs = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)).alias("doc_id"), F.col("text").cast("string").alias("text"))
-    encoded = mapped(docs, partial(_encode, tokenizer=tokenizer, end=end, bounds=_bounds(docs)), "part int, doc_id long, n long, ids binary")
+    doc_id = F.coalesce(F.col("doc_id").cast("long"), F.lit(-1))
+    docs = docs.select((doc_id if order is None else order).alias("place"), doc_id.alias("doc_id"), F.col("text").cast("string").alias("text"))
+    encoded = mapped(docs, partial(_encode, tokenizer=tokenizer, end=end, bounds=_bounds(docs)), "part int, place long, doc_id long, n long, ids binary")
     # ids that repeat are told apart by their tokens, so that reruns agree
-    ordered = encoded.repartition("part").sortWithinPartitions("part", "doc_id", "ids")
+    ordered = encoded.repartition("part").sortWithinPartitions("part", "place", "ids")
     mapped(ordered, _write, FILES).write.parquet(path)
 
 

@@ -14,13 +14,14 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bizhours.llm import language_id, shingle_join
+from bizhours.llm import language_id, shingle_join, source_mix
 from bizhours.llm.exact_dedup import CuckooIndex, digests, exact_duplicates, update_index
 from bizhours.llm.line_dedup import drop_repeated_blocks, patience
 from bizhours.llm.packed_ids import pack, unpack
 from bizhours.llm.passages import chains, shared_passages
 from bizhours.llm.shingle_join import one_of_each_group, similar_documents
 from bizhours.llm.source_mix import mixed_documents, words_taken
+from bizhours.llm.tables import stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, source string, digest string, node string"  # the last two clash with inner names
@@ -152,6 +153,20 @@ def test_blocks_of_lines_that_also_stand_alone_go(spark):
     assert rows == {**{i: (text, 0) for i, text in texts}, 4: ("own\nend", 2), 5: ("-", 4)}
 
 
+def test_aligned_lines_around_a_changed_line_go(spark):
+    head, mid, tail = "".join(prose(1, 40))[:120], "contact the office", "thank you"
+    texts = [
+        (1, f"{head}\n12 May\n{mid}\n1\n2\n3\n{tail}"),
+        (2, f"own\n{head}\n13 June\n{mid}\n4\n5\n6\n{tail}"),  # `tail` stands three changed lines away
+        (3, f"{mid}\nown too\n{tail}"),  # no run that counts
+        (4, f"{mid}\n{head}\nlast"),  # in another order
+    ]
+    docs = table(spark, texts)
+    whole = {r.doc_id: r.text for r in drop_repeated_blocks(docs, gap=2).collect()}
+    assert whole == {1: texts[0][1], 2: f"own\n13 June\n4\n5\n6\n{tail}", 3: texts[2][1], 4: f"{mid}\nlast"}
+    assert {r.doc_id: r.text for r in drop_repeated_blocks(docs).collect()}[2] == texts[1][1].replace(f"{head}\n", "")
+
+
 def test_every_line_of_repeated_blocks_goes(spark):
     draw = random.Random(4)
     lines = ["".join(prose(i, 30))[: draw.choice((5, 20, 45, 60, 110))] for i in range(12)]
@@ -180,6 +195,12 @@ def test_shared_passages_are_found_with_small_changes(spark):
     assert row.agreement == pytest.approx(119 / 120)
 
 
+def test_repeated_rows_share_a_passage_once(spark):
+    same = " ".join(prose(5, 90))
+    docs = table(spark, [(1, same), (1, same), (2, f"own {same}"), (2, f"own {same}")])
+    assert [(r.doc_id, r.start, r.n_words) for r in shared_passages(docs).collect()] == [(2, 1, 90)]
+
+
 # Token ids
 
 
@@ -257,6 +278,29 @@ def test_mix_meets_targets_to_the_word(spark):
     assert sum(len(r.text.split()) for r in written.collect()) == sum(taken.values())
 
 
+def test_mixed_files_and_slots_follow_the_targets(spark, monkeypatch):
+    monkeypatch.setattr(source_mix, "SLOT", 16)
+    monkeypatch.setattr(source_mix, "PART", 64)
+    docs = table(spark, [(i, " ".join([f"w{i}"] * 20)) for i in range(600)])
+    slots, known = source_mix.mix_sources(docs)
+    targets = {r.source: r.target for r in known.select("source", "target").distinct().collect()}
+    source = {r.doc_key.doc_id: r.source for r in known.collect()}
+    words = [(r.slot, source[r.doc_key.doc_id], r.high - r.low) for r in slots.collect()]
+    written = [(r.source, len(r.text.split())) for r in stored(mixed_documents(docs), "mix").orderBy("_metadata.file_name", "_metadata.row_index").collect()]
+    last = max(slot for slot, _, _ in words)
+    for tenth in range(10):  # every tenth of the slots, and of the files' rows, has each source's share
+        here = [(s, n) for slot, s, n in words if tenth * last <= 10 * slot < (tenth + 1) * last]
+        rows = written[tenth * len(written) // 10 : (tenth + 1) * len(written) // 10]
+        for part, allowed in ((here, 0.03), (rows, 0.06)):
+            for name, target in targets.items():
+                share = sum(n for s, n in part if s == name) / sum(n for _, n in part)
+                assert abs(share - target / sum(targets.values())) < allowed
+    first: dict = {}
+    for r in slots.collect():
+        first[r.doc_key.doc_id] = min(r.slot, first.get(r.doc_key.doc_id, r.slot))
+    assert {r.doc_id: r.first_slot for r in words_taken(docs).collect()} == {i: first.get(i) for i in range(600)}
+
+
 @pytest.mark.parametrize(
     "run",
     [
