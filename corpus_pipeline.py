@@ -51,8 +51,13 @@ def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def token_files(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Place, length and checksum of each document in the token files."""
-    return write_and_read_ids(spark, docs)
+    """Place, length and checksum of each document in the token files, which keep the order of the mix.
+
+    ``docs`` is read from Parquet files: the mix is in the order of their part numbers, and of the
+    rows in each.
+    """
+    part = F.regexp_extract("_metadata.file_name", r"part-(\d+)", 1).try_cast("long")
+    return write_and_read_ids(spark, docs, F.shiftleft(F.coalesce(part, F.lit(0)), 40) + F.col("_metadata.row_index"))
 
 
 STAGES = [
