@@ -20,21 +20,46 @@ from pyspark.sql import functions as F
 from bizhours.llm.tables import mapped, sent, stored
 from bizhours.llm.words import slices, utf8, word_hashes
 
-#: Usual notices by SPDX licence identifier.
+#: Usual notices and opening or telling sentences of licence texts, by SPDX licence identifier. Of
+#: notices that fit a file equally well, the first counts.
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in compliance with the License."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"),
+    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
+    ("AGPL-3.0", "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
+    ("LGPL-3.0", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "This work is licensed under the GNU Lesser General Public License, version 2.1."),
+    ("LGPL-2.1", "it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
     ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License"),
+    ("GPL-3.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
+    ("GPL-2.0", "it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."),
+    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
+    ("CC-BY-SA-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."),
+    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
+    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
     ("BSD-3-Clause", "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."),
+    ("BSD-3-Clause", "may be used to endorse or promote products derived from this software without specific prior written permission"),
+    ("BSD-2-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met"),
     ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
+    ("MPL-2.0", "Mozilla Public License Version 2.0"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 LEAST = 0.75  # cosine of a notice
+EQUAL = 1e-4  # difference of cosines that does not count
 
 
 def _vocabulary(notices: list[str]) -> np.ndarray:
@@ -85,6 +110,12 @@ def _windows(known: np.ndarray, ends: np.ndarray, size: int, target: np.ndarray,
 def _classify(batches: Iterator[pa.RecordBatch], names: list[str], notices: list[str], idf: np.ndarray, vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:
     size = len(vocabulary)
 
+    def offer(row: int, notice: int, near: float) -> None:
+        """Take the notice for the file if it is nearer than the best so far, or as near and named before it."""
+        ahead = near - score[row]
+        if near > LEAST and (ahead > EQUAL or (ahead >= -EQUAL and notice < best[row])):
+            best[row], score[row] = notice, near
+
     def vectors(known: np.ndarray, line: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
         """Weighted counts of the vocabulary's words by line, and lengths with all other words."""
         counts = np.zeros((lines, size + 1), np.float32)
@@ -117,9 +148,9 @@ def _classify(batches: Iterator[pa.RecordBatch], names: list[str], notices: list
             joined_length = np.sqrt((joined**2).sum(axis=1) + others[follows] + others[follows + 1])
             cosine = np.vstack([own, joined]) @ targets / np.maximum(np.concatenate([length, joined_length]), 1e-9)[:, None]
             for row, top in zip(np.concatenate([chosen, chosen[follows]]), range(len(cosine)), strict=True):
-                notice = int(cosine[top].argmax())
-                if cosine[top, notice] > max(score[file[row]], LEAST):
-                    best[file[row]], score[file[row]] = notice, cosine[top, notice]
+                nearest = cosine[top].max()
+                if nearest > LEAST:
+                    offer(file[row], int((cosine[top] >= nearest - EQUAL).argmax()), nearest)
         file_of = file[line]
         ends = np.searchsorted(file_of, file_of, side="right")
         for notice, n in enumerate(notice_words.tolist()):
@@ -130,8 +161,7 @@ def _classify(batches: Iterator[pa.RecordBatch], names: list[str], notices: list
                 own, length = vectors(known[np.arange(len(window)) + np.repeat(low - np.cumsum(count) + count, count)], window, len(low))
                 cosine = own @ targets[:, notice] / np.maximum(length, 1e-9)
                 for row, near in zip(file_of[low].tolist(), cosine.tolist(), strict=True):
-                    if near > max(score[row], LEAST):
-                        best[row], score[row] = notice, near
+                    offer(row, notice, near)
         licences = pa.array([names[i] if i >= 0 else None for i in best], pa.string())
         yield pa.record_batch([batch.column("path"), licences, pa.array(np.where(best >= 0, score, 0.0))], names=["path", "license", "score"])
 

@@ -77,6 +77,26 @@ def test_notices_are_found_whatever_the_lines(spark):
     assert found == {"min.js": "MIT", "README": "GPL-3.0", "wrapped.c": "MIT", "plain": None, "apart": None, "next": None}
 
 
+def test_versions_and_variants_of_licenses_are_told_apart(spark):
+    gnu = "This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {}General Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your option) any later version."
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice.\n"
+    files = {
+        "GPL-2.0": gnu.format(";", "", ";", "2"),
+        "GPL-3.0": gnu.format(":", "", ",", "3"),
+        "LGPL-2.1": gnu.format(";", "Lesser ", ";", "2.1"),
+        "LGPL-3.0": gnu.format(":", "Lesser ", ",", "3"),
+        "AGPL-3.0": gnu.format(":", "Affero ", ",", "3"),
+        "CC-BY-SA-4.0": "The texts are licensed under CC BY-SA 4.0.",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons\nAttribution 4.0 International License.",
+        "CC-BY-NC-4.0": "Licensed under CC BY-NC 4.0.",
+        "BSD-2-Clause": bsd,
+        "BSD-3-Clause": f"{bsd}3. Neither the name of the copyright holder nor the names of its contributors\nmay be used to endorse or promote products derived from this software\nwithout specific prior written permission.",
+    }
+    rows = [(f"{name}/{n}", f"{prose(random.Random(n), 40)}\n{text}\n{prose(random.Random(n + 50), 60)}") for name, text in files.items() for n in range(3)]
+    found = {r.path: r.license for r in file_licenses(spark.createDataFrame(rows, "path string, text string")).collect()}
+    assert found == {path: path.split("/")[0] for path, _ in rows}
+
+
 def test_files_inherit_the_nearest_license(spark):
     code = "def area(a, b):\n    return a * b\n"
     files = [
