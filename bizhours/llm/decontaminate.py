@@ -290,12 +290,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     Returns a row for each document and item in it: ``doc_id``, ``item_id``, ``share`` (of the
     item's words that stand in the document in the same order) and ``kind`` (``copy`` or
-    ``paraphrase``). White space, punctuation and the case of A-Z make no difference. Null or
+    ``paraphrase``). White space, ASCII punctuation and the case of letters make no difference. Null or
     blank texts match nothing. Rows that repeat a document repeat its result. Items are searched
     for in blocks of ``ITEMS``, one pass over the documents for each block.
     """
     spark = docs.sparkSession
-    texts = docs.select("doc_id", F.col("text").cast("string").alias("text"))
+    texts = docs.select("doc_id", F.lower(F.col("text").cast("string")).alias("text"))
     found = spark.createDataFrame([], LEAKS)
     space, block = None, []
 
@@ -303,8 +303,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         items, kept = _items(rows)
         return mapped(texts, partial(_find, space=space, items=items, texts=kept), LEAKS) if items else found.limit(0)
 
-    for row in benchmark.select("item_id", "text").toLocalIterator():
-        space = latent_space(docs) if space is None else space
+    for row in benchmark.select("item_id", F.lower("text").alias("text")).toLocalIterator():
+        space = latent_space(texts) if space is None else space
         block.append((row["item_id"], row["text"]))
         if len(block) == ITEMS:
             found, block = found.union(search(block)), []

@@ -124,8 +124,13 @@ def fit(model: Model, rows: list[tuple[int, np.ndarray, np.ndarray]], epochs: in
         logits = np.array([model.weights[:, np.append(f, FEATURES)] @ model.vector(f, c) for _, f, c in kept])
         truth = np.array([language for language, _, _ in kept])
 
+        # as if one more text had gone wrong: languages told apart without a fault leave some doubt too
+        doubt = 1 / (len(truth) + 2)
+        wanted = np.full(logits.shape, doubt / max(logits.shape[1] - 1, 1))
+        wanted[np.arange(len(truth)), truth] = 1 - doubt
+
         def loss(t: float) -> float:
-            return -np.log(softmax(logits / t)[np.arange(len(truth)), truth] + 1e-12).mean()
+            return -(wanted * np.log(softmax(logits / t) + 1e-12)).sum(axis=1).mean()
 
         model.temperature = float(min(np.geomspace(0.05, 20, 121), key=loss))
 
@@ -157,6 +162,9 @@ def train(labelled: DataFrame, sample: int = 500) -> Model:
     return model
 
 
+REPLACED = ("text", "lang_pred", "score")
+
+
 def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     letters = _letters()
     for batch in batches:
@@ -169,18 +177,18 @@ def _predict(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.Rec
                 features = np.flatnonzero(counts)
                 scores = model.scores(features, counts[features])
                 found.append((model.languages[scores.argmax()], float(scores.max())))
-        columns = [batch.column(i) for i, name in enumerate(batch.schema.names) if name != "text"]
-        names = [name for name in batch.schema.names if name != "text"]
+        names = [name for name in batch.schema.names if name not in REPLACED]
+        columns = [batch.column(name) for name in names]
         predicted = [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
         yield pa.record_batch([*columns, *predicted], names=[*names, "lang_pred", "score"])
 
 
 def predict(docs: DataFrame, model: Model) -> DataFrame:
-    """``docs`` with ``lang_pred`` and ``score`` in place of ``text``.
+    """``docs`` with ``lang_pred`` and ``score`` in place of ``text`` and of columns of those names.
 
     A null text, and one without any letter, is ``und`` with score 0, as is every text where the
     model knows no language. Only the text decides.
     """
-    fields = [f for f in docs.schema.fields if f.name != "text"]
+    fields = [f for f in docs.schema.fields if f.name not in REPLACED]
     schema = T.StructType([*fields, T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     return mapped(docs, partial(_predict, model=model), schema)

@@ -250,6 +250,9 @@ def test_held_out_texts_get_their_language(spark):
     model = language_id.train(docs.where("doc_id < 80"))
     found = language_id.predict(docs.where("doc_id >= 80"), model).collect()
     assert all(r.lang == r.lang_pred and 0 <= r.score <= 1 for r in found)
+    assert 0.05 < model.temperature < 20  # the ends of the range that is tried
+    clashing = docs.where("doc_id = 80").selectExpr("doc_id", "text", "'x' as score", "1 as lang_pred")
+    assert language_id.predict(clashing, model).select("doc_id", "lang_pred", "score").first().lang_pred == "cc"
     odd = spark.createDataFrame([(1, None), (2, ""), (3, "12 !?½")], "doc_id long, text string")
     assert {(r.lang_pred, r.score) for r in language_id.predict(odd, model).collect()} == {("und", 0.0)}
     nothing = language_id.train(docs.where("false"))

@@ -41,6 +41,15 @@ def test_items_of_all_lengths_are_found(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [*((i, i) for i, _ in items), (900, items[-3][0])]
 
 
+def test_accented_letters_match_in_any_case(spark):
+    draw = random.Random(5)
+    accents = str.maketrans("aeiou", "àéîõü")
+    items = [(i, prose(draw, 15).translate(accents)) for i in range(10)]
+    docs = [(i, f"{prose(draw, 60)} {text.upper()} {prose(draw, 60)}") for i, text in items]
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(i, i) for i in range(10)]
+
+
 RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow"), ("example.com", "/x", "block")]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from bizhours.llm.tables import stored
@@ -30,6 +31,15 @@ def test_each_stage_keeps_the_columns_and_the_clean_documents(spark, folder):
     assert last(spark, docs, tables).count() == sizes[4]
 
 
+def test_documents_without_an_id_are_searched_for_benchmark_items(spark, sf001):
+    docs, items = read_table(spark, sf001, "documents"), read_table(spark, sf001, "benchmark")
+    item = items.where("text is not null").orderBy("item_id").first().text
+    with_item = docs.limit(1).withColumn("doc_id", F.lit(None).cast("long")).withColumn("text", F.lit(f"Before it. {item} After it."))
+    left = corpus_pipeline.without_benchmark(spark, docs.where("doc_id is not null").unionByName(with_item), sf001)
+    assert left.columns == docs.columns
+    assert left.where("doc_id is null").count() == 0
+
+
 @pytest.mark.skipif("TOKENIZER_DIR" not in os.environ, reason="no tokenizer files")
 def test_stages_take_an_empty_table(spark, sf001):
     docs = read_table(spark, sf001, "documents").where("false")
