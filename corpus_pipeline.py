@@ -40,9 +40,13 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that contain no item of the ``benchmark`` table."""
-    leaks = stored(find_leaks(docs, read_table(spark, data_dir, "benchmark")).select("doc_id").distinct(), "leaks")
-    return docs.join(sent(leaks), "doc_id", "left_anti").select(docs.columns)
+    """Documents that contain no item of the ``benchmark`` table.
+
+    Texts are told apart by their hashes, so rows without an id or with a shared one are judged too.
+    """
+    texts = docs.select(F.xxhash64("text").alias("doc_id"), "text")
+    leaks = find_leaks(texts, read_table(spark, data_dir, "benchmark")).select(F.col("doc_id").alias("leaked")).distinct()
+    return docs.join(sent(stored(leaks, "leaks")), F.xxhash64("text") == F.col("leaked"), "left_anti")
 
 
 def mixed(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
