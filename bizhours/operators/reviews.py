@@ -15,14 +15,18 @@ def clean_key(name: str) -> Column:
     return F.lower(F.regexp_replace(name, rf"^{_BLANKS}|{_BLANKS}\z", ""))
 
 
+def is_date(name: str) -> Column:
+    """Whether column ``name`` is a real ``yyyy-MM-dd HH:mm:ss``."""
+    return F.col(name).rlike(_DATE) & F.col(name).try_cast("timestamp_ntz").isNotNull()
+
+
 def rating_history(reviews: DataFrame) -> DataFrame:
     """Per reviewed id and month: reviews and mean stars, in the month and up to its end.
 
     Rows without an id or stars, or whose date is no real ``yyyy-MM-dd HH:mm:ss``, do not count.
     Reviews are summed per month first, so the running sums see one row per id and month.
     """
-    real = F.col("date").rlike(_DATE) & F.col("date").try_cast("timestamp_ntz").isNotNull()
-    dated = reviews.where(F.col("business_id").isNotNull() & F.col("stars").isNotNull() & real)
+    dated = reviews.where(F.col("business_id").isNotNull() & F.col("stars").isNotNull() & is_date("date"))
     months = dated.groupBy("business_id", F.substring("date", 1, 7).alias("month")).agg(
         F.count("stars").alias("reviews"), F.sum("stars").alias("_stars")
     )

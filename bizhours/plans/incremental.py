@@ -1,7 +1,8 @@
 """Merge batches of reviews, one at a time, into a stored table of positive cool vote totals.
 
-The totals live in a snapshot table (see :mod:`bizhours.streaming.snapshots`) whose log records,
-for every merged batch, its name and the version it produced. Merging a batch whose name is
+The totals live in a layered table (see :mod:`bizhours.streaming.layers`), so a merge writes about
+as many rows as it changes. The table's log records, for every merged batch, its name and the version
+it produced. Merging a batch whose name is
 already logged does nothing, and a merge that stopped before it was logged is redone from the
 same previous version, so a rerun resumes with the first unmerged batch and never counts a batch
 twice.
@@ -13,18 +14,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bizhours.operators.coolness import coolness_totals
-from bizhours.streaming import snapshots
+from bizhours.streaming import layers
 from bizhours.streaming.jobs import TOTALS
 
+KEYS = ["business_id"]
+
 
 def create_store(spark: SparkSession, store_dir: str) -> None:
     """Prepare a totals store for merges; harmless on a store that already has merges."""
-    snapshots.create(spark, store_dir)
+    layers.create(spark, store_dir)
 
 
 def merged_batches(spark: SparkSession, store_dir: str) -> DataFrame:
     """Names of the batches merged so far, with the version each produced (one row per merge)."""
-    return snapshots.log(spark, store_dir).select(F.col("note").alias("batch"), "version")
+    return layers.log(spark, store_dir).select(F.col("note").alias("batch"), "version")
 
 
 def read_ledger(spark: SparkSession, store_dir: str) -> dict[str, int]:
@@ -44,19 +47,15 @@ def merge_batch(reviews: DataFrame, store_dir: str, batch: str, ledger: dict[str
         ledger = read_ledger(spark, store_dir)
     if batch in ledger:
         return False
-    previous_version = max(ledger.values(), default=None)
-    version = 1 if previous_version is None else previous_version + 1
-    previous = snapshots.read(spark, store_dir, TOTALS, previous_version)
-    added = coolness_totals(reviews)
-    merged = previous.join(added.withColumnRenamed("cool_total", "_added"), on="business_id", how="full_outer").select(
-        "business_id",
-        (F.coalesce(F.col("cool_total"), F.lit(0)) + F.coalesce(F.col("_added"), F.lit(0))).cast("bigint").alias("cool_total"),
-    )
-    snapshots.write_version(merged, store_dir, version, note=batch)
+    version = max(ledger.values(), default=0) + 1
+    before = layers.read(spark, store_dir, TOTALS, KEYS, below=version).withColumnRenamed("cool_total", "_before")
+    total = F.col("cool_total") + F.coalesce("_before", F.lit(0))
+    changed = coolness_totals(reviews).join(before, "business_id", "left").select("business_id", total.cast("bigint").alias("cool_total"))
+    layers.upsert(changed, store_dir, KEYS, version, note=batch)
     ledger[batch] = version
     return True
 
 
 def read_totals(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored totals after the last merge."""
-    return snapshots.read(spark, store_dir, TOTALS)
+    return layers.read(spark, store_dir, TOTALS, KEYS)

@@ -2,11 +2,10 @@
 
 Each job reads a table as a file stream (any number of micro-batches, rows in any order; no row
 is dropped for its age, so there is no watermark) and keeps progress in a checkpoint folder.
-Jobs with keyed results upsert their table after every micro-batch as a new snapshot named by
-the batch id (see :mod:`bizhours.streaming.snapshots`); the line ingest writes each micro-batch
-into its own folder. A restart resumes from the checkpoint: a batch that was cut short is
-replayed with the same id and rewrites the same snapshot or folder, so rows are neither lost nor
-counted twice.
+Jobs with keyed results upsert their table after every micro-batch as a new layer named by the
+batch id (see :mod:`bizhours.streaming.layers`); the line ingest writes each micro-batch into its
+own folder. A restart resumes from the checkpoint: a batch that was cut short is replayed with the
+same id and rewrites the same layer or folder, so rows are neither lost nor counted twice.
 
 Running totals live in Spark's state store (``update`` output mode), so each micro-batch emits
 only the keys it changed, and a hot key is combined map-side within the batch.
@@ -30,14 +29,13 @@ from bizhours.plans.ingest import QUARANTINE
 from bizhours.schemas import CITY_KEYS, DAYS, POSTAL_KEYS, REVIEW_RECORD
 from bizhours.sources import json_lines as J
 from bizhours.sources.tables import listings_from_table
-from bizhours.streaming import snapshots
+from bizhours.streaming import layers
 
 TOTALS = T.StructType([T.StructField("business_id", T.StringType()), T.StructField("cool_total", T.LongType())])
 WINNERS = T.StructType(
     [T.StructField(k, T.StringType()) for k in POSTAL_KEYS]
     + [T.StructField("business_id", T.StringType()), T.StructField("cool_count", T.LongType())]
 )
-SCORES = WINNERS
 OPEN_COUNTS = T.StructType([T.StructField(k, T.StringType()) for k in CITY_KEYS] + [T.StructField(d, T.LongType()) for d in DAYS])
 
 
@@ -76,14 +74,14 @@ def stream_coolness_totals(reviews: DataFrame, table_dir: str, checkpoint_dir: s
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshots.upsert(batch, table_dir, ["business_id"], batch_id)
+        layers.upsert(batch, table_dir, ["business_id"], batch_id)
 
-    snapshots.create(reviews.sparkSession, table_dir)
+    layers.create(reviews.sparkSession, table_dir)
     return _run(totals, "update", on_batch, checkpoint_dir, trigger)
 
 
 def read_totals(spark: SparkSession, table_dir: str) -> DataFrame:
-    return snapshots.read(spark, table_dir, TOTALS)
+    return layers.read(spark, table_dir, TOTALS, ["business_id"])
 
 
 def stream_coolest_closed_sunday(
@@ -94,8 +92,8 @@ def stream_coolest_closed_sunday(
     ``listings`` is a fixed listing frame; ``reviews`` a stream. Positive votes are summed per
     business id in the state store first, so a listing that draws a tenth of all reviews is
     combined within each micro-batch before anything is joined. Each micro-batch then joins only
-    the totals it changed to the candidate listings (computed once and kept for the run), upserts
-    those candidates' scores, and recomputes the winners of only the postal codes it touched.
+    the totals it changed to the candidate listings (computed once and kept for the run). Totals
+    only grow, so a postal code's winner is the best of those and the winner it had before.
     With a ``trigger`` the candidates stay cached while the returned query runs; unpersist them
     (or clear the cache) after stopping it.
     """
@@ -106,24 +104,19 @@ def stream_coolest_closed_sunday(
         .groupBy("business_id")
         .agg(F.sum("cool").cast("bigint").alias("cool_count"))
     )
-    scores_dir, winners_dir = f"{work_dir}/scores", f"{work_dir}/winners"
+    winners_dir = f"{work_dir}/winners"
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.join(candidates, on="business_id", how="inner").select(*SCORES.fieldNames()).persist()
-        try:
-            snapshots.upsert(changed, scores_dir, ["business_id"], batch_id)
-            touched = changed.select(*POSTAL_KEYS).distinct()
-            current = snapshots.read(spark, scores_dir, SCORES, batch_id)
-            cond = [current[k].eqNullSafe(touched[k]) for k in POSTAL_KEYS]
-            affected = current.join(touched, on=cond, how="left_semi")
-            winners = top_per_group(affected, POSTAL_KEYS, "business_id", "cool_count")
-            snapshots.upsert(winners.select(*WINNERS.fieldNames()), winners_dir, POSTAL_KEYS, batch_id)
-        finally:
-            changed.unpersist()
-
-    for table in (scores_dir, winners_dir):
-        snapshots.create(reviews.sparkSession, table)
+        best = top_per_group(batch.join(candidates, on="business_id"), POSTAL_KEYS, "business_id", "cool_count")
+        before = layers.read(batch.sparkSession, winners_dir, WINNERS, POSTAL_KEYS, below=batch_id)
+        both = best.alias("new").join(before.alias("old"), [F.col(f"new.{k}").eqNullSafe(F.col(f"old.{k}")) for k in POSTAL_KEYS], "left")
+        stays = (F.col("old.cool_count") > F.col("new.cool_count")) | (
+            (F.col("old.cool_count") == F.col("new.cool_count")) & (F.col("old.business_id") < F.col("new.business_id"))
+        )
+        winners = both.select(*[F.when(stays, F.col(f"old.{c}")).otherwise(F.col(f"new.{c}")).alias(c) for c in WINNERS.fieldNames()])
+        layers.upsert(winners, winners_dir, POSTAL_KEYS, batch_id)
+
+    layers.create(reviews.sparkSession, winners_dir)
     query = _run(totals, "update", on_batch, checkpoint_dir, trigger)
     if trigger is None:
         candidates.unpersist()
@@ -131,7 +124,7 @@ def stream_coolest_closed_sunday(
 
 
 def read_winners(spark: SparkSession, work_dir: str) -> DataFrame:
-    return snapshots.read(spark, f"{work_dir}/winners", WINNERS)
+    return layers.read(spark, f"{work_dir}/winners", WINNERS, POSTAL_KEYS)
 
 
 def stream_open_counts(
@@ -148,14 +141,14 @@ def stream_open_counts(
     )
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        snapshots.upsert(batch, table_dir, CITY_KEYS, batch_id)
+        layers.upsert(batch, table_dir, CITY_KEYS, batch_id)
 
-    snapshots.create(business.sparkSession, table_dir)
+    layers.create(business.sparkSession, table_dir)
     return _run(counts, "update", on_batch, checkpoint_dir, trigger)
 
 
 def read_open_counts(spark: SparkSession, table_dir: str) -> DataFrame:
-    return snapshots.read(spark, table_dir, OPEN_COUNTS)
+    return layers.read(spark, table_dir, OPEN_COUNTS, CITY_KEYS)
 
 
 def stream_review_lines_ingest(

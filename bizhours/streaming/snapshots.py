@@ -1,29 +1,21 @@
-"""Keyed tables kept as immutable Parquet snapshots, one per merge, for idempotent upserts.
+"""Tables kept as immutable Parquet snapshots, for merges that replace much of a table at once.
 
-Plain Parquet has no in-place update, so each upsert writes a complete new snapshot of the table
-in its own folder, named by a version number the caller chooses (a micro-batch id, a merge
-count), and then appends that number to a small log. Readers take the highest logged version.
-
-Writing version ``n`` always starts from the highest logged version below ``n``, so repeating a
-write (a micro-batch replayed after a failure, a rerun after a stop) rewrites the same snapshot
-from the same input: nothing is lost or counted twice. A snapshot whose write was cut short is
-never logged, so readers never see it. Every snapshot is read back from storage, which also
-keeps lineage short across many merges.
+Each merge writes a complete new snapshot of the table in its own folder, named by a version number
+the caller chooses, and then appends that number to a small log. Readers take the highest logged
+version. A snapshot whose write was cut short is never logged, so readers never see it. For many
+small merges see :mod:`bizhours.streaming.layers`.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 LOG_SCHEMA = T.StructType([T.StructField("version", T.LongType()), T.StructField("note", T.StringType())])
 
 
-def _data_dir(table_dir: str, version: int) -> str:
+def data_dir(table_dir: str, version: int) -> str:
     return f"{table_dir}/data/v={version}"
 
 
@@ -31,27 +23,29 @@ def _log_dir(table_dir: str) -> str:
     return f"{table_dir}/log"
 
 
-def create(spark: SparkSession, table_dir: str) -> None:
+def create(spark: SparkSession, table_dir: str, schema: T.StructType | str = LOG_SCHEMA) -> None:
     """Make sure the table's log exists (an empty append), so readers never meet a missing path."""
-    spark.createDataFrame([], LOG_SCHEMA).write.mode("append").parquet(_log_dir(table_dir))
+    spark.createDataFrame([], schema).write.mode("append").parquet(_log_dir(table_dir))
 
 
-def log(spark: SparkSession, table_dir: str) -> DataFrame:
+def log(spark: SparkSession, table_dir: str, schema: T.StructType | str = LOG_SCHEMA) -> DataFrame:
     """Logged versions of the table (empty if none)."""
     try:
-        return spark.read.schema(LOG_SCHEMA).parquet(_log_dir(table_dir))
+        return spark.read.schema(schema).parquet(_log_dir(table_dir))
     except Exception as e:
         if "PATH_NOT_FOUND" in str(e) or "does not exist" in str(e):
-            return spark.createDataFrame([], LOG_SCHEMA)
+            return spark.createDataFrame([], schema)
         raise
 
 
-def latest_version(spark: SparkSession, table_dir: str, below: int | None = None) -> int | None:
-    """Highest logged version (below ``below`` if given), or None."""
-    versions = log(spark, table_dir)
-    if below is not None:
-        versions = versions.where(F.col("version") < below)
-    row = versions.agg(F.max("version").alias("v")).first()
+def append_log(spark: SparkSession, table_dir: str, **entry: Column) -> None:
+    """Add one row to the table's log."""
+    spark.range(1, numPartitions=1).select(*[value.alias(name) for name, value in entry.items()]).write.mode("append").parquet(_log_dir(table_dir))
+
+
+def latest_version(spark: SparkSession, table_dir: str) -> int | None:
+    """Highest logged version, or None."""
+    row = log(spark, table_dir).agg(F.max("version").alias("v")).first()
     return None if row is None or row["v"] is None else int(row["v"])
 
 
@@ -60,32 +54,11 @@ def read(spark: SparkSession, table_dir: str, schema: T.StructType, version: int
     v = latest_version(spark, table_dir) if version is None else version
     if v is None:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(_data_dir(table_dir, v))
+    return spark.read.schema(schema).parquet(data_dir(table_dir, v))
 
 
 def write_version(snapshot: DataFrame, table_dir: str, version: int, note: str = "") -> None:
     """Write a complete snapshot as ``version`` and log it."""
     spark = snapshot.sparkSession
-    snapshot.write.mode("overwrite").parquet(_data_dir(table_dir, version))
-    entry = spark.range(1, numPartitions=1).select(F.lit(int(version)).cast("bigint").alias("version"), F.lit(note).cast("string").alias("note"))
-    entry.write.mode("append").parquet(_log_dir(table_dir))
-
-
-def upsert(changes: DataFrame, table_dir: str, keys: Sequence[str], version: int) -> None:
-    """New snapshot ``version``: the previous one with the rows of ``changes`` replacing theirs by key.
-
-    Keys compare null-safely, so a null key is a key of its own. ``changes`` are computed once: a
-    micro-batch computed twice would update the stream's state twice. If the caller has cached them,
-    they stay cached.
-    """
-    spark, own = changes.sparkSession, not changes.is_cached
-    if own:
-        changes = changes.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        previous = read(spark, table_dir, changes.schema, latest_version(spark, table_dir, below=version))
-        cond = [previous[k].eqNullSafe(changes[k]) for k in keys]
-        kept = previous.join(changes, on=cond, how="left_anti")
-        write_version(kept.unionByName(changes), table_dir, version)
-    finally:
-        if own:
-            changes.unpersist()
+    snapshot.write.mode("overwrite").parquet(data_dir(table_dir, version))
+    append_log(spark, table_dir, version=F.lit(version).cast("long"), note=F.lit(note))
