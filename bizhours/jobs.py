@@ -22,6 +22,7 @@ from bizhours.operators import suggestions as SG
 from bizhours.plans import delivery as D
 from bizhours.plans import ingest as I
 from bizhours.plans import reports as R
+from bizhours.plans import reviewer_months as RM
 from bizhours.schemas import CITY_KEYS, DAYS, PERCENTILE_FRACTIONS, POSTAL_KEYS
 from bizhours.sinks import csv as CSV
 from bizhours.sinks.storage import fresh_dir
@@ -487,6 +488,13 @@ def review_word_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     return RV.word_ratings(read_table(spark, data_dir, "review"))
 
 
+def reviewers_over_any_period(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different reviewers of each city in the twelve months up to each, from stored monthly summaries."""
+    store = fresh_dir(spark, "reviewer-months")
+    RM.add_reviews(store, read_table(spark, data_dir, "business"), read_table(spark, data_dir, "review"), version=0)
+    return RM.reviewers_over(RM.read_summaries(spark, store), months=12)
+
+
 # Suggestions
 
 

@@ -1,7 +1,7 @@
 """Merge batches of reviews, one at a time, into a stored table of positive cool vote totals.
 
-The totals live in a layered table (see :mod:`bizhours.streaming.layers`), so a merge writes about
-as many rows as it changes. The table's log records, for every merged batch, its name and the version
+The totals live in a layered table (see :mod:`bizhours.streaming.layers`), so a merge writes the
+batch's own totals and now and then joins them to earlier ones. The table's log records, for every merged batch, its name and the version
 it produced. Merging a batch whose name is
 already logged does nothing, and a merge that stopped before it was logged is redone from the
 same previous version, so a rerun resumes with the first unmerged batch and never counts a batch
@@ -48,14 +48,11 @@ def merge_batch(reviews: DataFrame, store_dir: str, batch: str, ledger: dict[str
     if batch in ledger:
         return False
     version = max(ledger.values(), default=0) + 1
-    before = layers.read(spark, store_dir, TOTALS, KEYS, below=version).withColumnRenamed("cool_total", "_before")
-    total = F.col("cool_total") + F.coalesce("_before", F.lit(0))
-    changed = coolness_totals(reviews).join(before, "business_id", "left").select("business_id", total.cast("bigint").alias("cool_total"))
-    layers.upsert(changed, store_dir, KEYS, version, note=batch)
+    layers.upsert(coolness_totals(reviews), store_dir, KEYS, version, note=batch, combine=F.sum)
     ledger[batch] = version
     return True
 
 
 def read_totals(spark: SparkSession, store_dir: str) -> DataFrame:
     """The stored totals after the last merge."""
-    return layers.read(spark, store_dir, TOTALS, KEYS)
+    return layers.read(spark, store_dir, TOTALS, KEYS, combine=F.sum)
