@@ -1,4 +1,4 @@
-"""Keyed tables kept as layers of changes, so that an upsert writes about what it changes.
+"""Keyed tables kept as layers of changes, so that most upserts write little more than they change.
 
 Each upsert adds a layer, an immutable Parquet folder named by a version number that the caller
 chooses (a micro-batch id, a merge count). The newest row of a key counts, or all its rows are
