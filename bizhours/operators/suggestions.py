@@ -24,17 +24,19 @@ def also_reviewed(listings: DataFrame, reviews: DataFrame, most: int = 10) -> Da
     ``shared_reviewers``; equal numbers go by id. A reviewer counts once for each pair, and rows without
     a reviewer or of other listings do not count. The listings of a reviewer are dealt into blocks,
     and every two blocks meet in a row of their own, so that the pairs of a very active reviewer are
-    made by many tasks and summed up there before they move.
+    made by many tasks and summed up there before they move. Listings go by numbers until the end, which
+    take a fraction of the room of their ids.
     """
-    trading = trading_with_hours(listings).select("business_id").distinct()
-    seen = reviews.where(F.col("user_id").isNotNull()).select("user_id", "business_id").distinct().join(trading, "business_id", "left_semi")
-    seen = kept(seen, "reviewed-listings")
+    trading = trading_with_hours(listings).select("business_id").distinct().orderBy("business_id")
+    trading = kept(trading.withColumn("number", F.monotonically_increasing_id()), "numbered-listings")
+    seen = reviews.where(F.col("user_id").isNotNull()).select("user_id", "business_id").distinct().join(trading, "business_id")
+    seen = kept(seen.select("user_id", "number"), "reviewed-listings")
     active = seen.groupBy("user_id").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"), F.count("*").alias("n")).where("n > 1")
     blocks = (
         seen.join(active, "user_id")
-        .withColumn("block", F.pmod(F.xxhash64("business_id"), F.col("blocks")))
+        .withColumn("block", F.pmod(F.xxhash64("number"), F.col("blocks")))
         .groupBy("user_id", "block", "blocks")
-        .agg(F.collect_list("business_id").alias("ids"))
+        .agg(F.collect_list("number").alias("ids"))
     )
     left = blocks.select("user_id", "block", "ids")
     across = left.join(left.select("user_id", F.col("block").alias("later"), F.col("ids").alias("others")), "user_id").where("block <= later")
@@ -46,10 +48,14 @@ def also_reviewed(listings: DataFrame, reviews: DataFrame, most: int = 10) -> Da
         .where("one < other or not same")  # a block meets itself in both orders
     )
     shared = pairs.groupBy(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other")).agg(F.count("*").alias("shared_reviewers"))
-    ends = F.array(F.struct(F.col("one").alias("business_id"), F.col("other").alias("other_id")), F.struct(F.col("other").alias("business_id"), F.col("one").alias("other_id")))
-    order = Window.partitionBy("business_id").orderBy(F.desc("shared_reviewers"), "other_id")
-    ranked = shared.select("shared_reviewers", F.inline(ends)).withColumn("rank", F.row_number().over(order))
-    return ranked.where(F.col("rank") <= most).select("business_id", "rank", "other_id", "shared_reviewers")
+    ends = F.array(F.struct("one", "other"), F.struct(F.col("other").alias("one"), F.col("one").alias("other")))
+    order = Window.partitionBy("one").orderBy(F.desc("shared_reviewers"), "other")  # numbers are in the order of ids
+    ranked = shared.select("shared_reviewers", F.inline(ends)).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= most)
+    return (
+        ranked.join(trading.withColumnRenamed("number", "one"), "one")
+        .join(trading.select(F.col("number").alias("other"), F.col("business_id").alias("other_id")), "other")
+        .select("business_id", "rank", "other_id", "shared_reviewers")
+    )
 
 
 def _km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:

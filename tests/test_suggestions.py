@@ -27,6 +27,22 @@ def test_very_active_reviewers_are_paired_in_blocks(spark, monkeypatch):
     assert sorted(tuple(r) for r in found.select("business_id", "rank", "other_id", "shared_reviewers").collect()) == want
 
 
+def test_pairs_of_listings_are_counted_by_number(spark, monkeypatch):
+    written = {}
+
+    def keep(df, name, kept=S.kept):
+        written[name] = df.dtypes
+        return kept(df, name)
+
+    monkeypatch.setattr(S, "kept", keep)
+    shops = ["b", "a", "ä", "B", "10", "9"]
+    rows = [(user, shop) for user in ("one", "two") for shop in shops]
+    found = S.also_reviewed(listings_df(spark, [listing(OPEN, business_id=s) for s in shops]), spark.createDataFrame(rows, "user_id string, business_id string"), most=3)
+    assert written["reviewed-listings"] == [("user_id", "string"), ("number", "bigint")]  # ids of listings would fill the shuffle of pairs
+    want = [(shop, rank, other, 2) for shop in shops for rank, other in enumerate(sorted(set(shops) - {shop})[:3], 1)]
+    assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+
+
 def test_nearest_open_place_anywhere_on_the_globe(spark):
     places = [
         # id, latitude, longitude, categories, open on Sundays
