@@ -5,10 +5,12 @@ The join runs in three steps.
 1. *Routing.* Two sets above the similarity differ in few shingles. Shingles are dealt over one
    part more than that number, so a linked pair has a part in common, and a digest of the part's
    shingles routes both to the same place. Parts hold several shingles each, so documents that
-   merely quote the same passage rarely meet. Small sets are routed by single shingles instead.
+   merely quote the same passage rarely meet. Small sets are routed by single shingles instead, by
+   those that the fewest small sets have, and only where enough of their shingles are shared at all.
 2. *Search.* Documents that may be linked are searched together with inverted lists: for the
    overlap T that a query needs, its shortest lists are merged and the other T - 1 are probed by
    binary search for the few documents found there; where that would cost more, all are merged.
+   Where too many may be linked to be searched at once, they meet by turns.
 3. *Groups.* Links join into components. Only links that connect two groups are kept, so copies
    by the thousand give a link each, not a link for every pair.
 
@@ -35,6 +37,7 @@ from bizhours.llm.words import STEP, mix, shingle_sets, slices
 SMALL = 128  # sets up to this size are routed by single shingles
 PARTS = 48
 BLOCK = 500_000  # shingles searched together, 4 MB
+TURNS = 3  # in which documents of crowded areas meet
 
 
 def _bands() -> np.ndarray:
@@ -51,15 +54,12 @@ def _parts(percent: int, edges: np.ndarray) -> np.ndarray:
 
 
 def _routes(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
-    """Digests such that any two linked sets have one in common."""
+    """Digests such that any two linked sets have one in common, if one of them has more than ``SMALL`` shingles."""
     edges = _bands()
     parts = _parts(percent, edges)
     routes = []
     for own in sets:
         n, found = len(own), []
-        if 0 < n <= SMALL:
-            shared = -(-percent * n // 100)
-            found.append(mix(own[: n - shared + 1] ^ np.uint64(STEP)))
         scattered = mix(own + np.uint64(STEP)) if n else own
         # a link is found in the band of its larger set
         for band in range(max(np.searchsorted(edges, n, side="right") - 1, 0), np.searchsorted(edges, n * 100 // percent, side="right")):
@@ -72,31 +72,51 @@ def _routes(sets: list[np.ndarray], percent: int) -> list[np.ndarray]:
             low = np.bincount(part, (values & np.uint64((1 << 24) - 1)).astype(float), 1)[filled].astype(np.uint64)
             place = (filled + 1 + PARTS * (band + 1)).astype(np.uint64)
             found.append(mix(mix(high * np.uint64(STEP) + low) + place * np.uint64(STEP)))
-        routes.append(np.concatenate(found) if found else own)
+        routes.append(np.concatenate(found) if found else own[:0])
     return routes
 
 
-SETS = "doc_id long, n_shingles long, set1 long, set2 long, routes array<long>"
+SETS = "doc_id long, n_shingles long, set1 long, set2 long, routes array<long>, small array<long>"
+
+
+def _lists(values: list[np.ndarray]) -> pa.Array:
+    ends = np.cumsum([0, *map(len, values)]).astype(np.int32)
+    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(values).view(np.int64)))
 
 
 def _describe(batches: Iterator[pa.RecordBatch], size: int, percent: int) -> Iterator[pa.RecordBatch]:
-    """Per document: size and digest of its set, and its routes."""
+    """Per document: size and digest of its set, its routes, and the set itself if it is small."""
     for batch in slices(batches, "text"):
         sets = shingle_sets(batch.column("text"), size)
-        routes = _routes(sets, percent)
-        ends = np.cumsum([0, *map(len, routes)]).astype(np.int32)
         digests = [[int(mix(s ^ np.uint64(seed)).sum(dtype=np.uint64).view(np.int64)) for s in sets] for seed in (1, 2)]
         yield pa.record_batch(
             [
                 batch.column("doc_id").cast(pa.int64()),
                 pa.array([len(s) for s in sets], pa.int64()),
                 *(pa.array(d, pa.int64()) for d in digests),
-                pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(routes).view(np.int64))),
+                _lists(_routes(sets, percent)),
+                _lists([s if len(s) <= SMALL else s[:0] for s in sets]),
             ],
-            names=["doc_id", "n_shingles", "set1", "set2", "routes"],
+            names=["doc_id", "n_shingles", "set1", "set2", "routes", "small"],
         )
 
 
+def _rare_routes(sets: DataFrame, percent: int) -> DataFrame:
+    """Routes of small sets (``a``, ``route``): any two that are linked have one in common.
+
+    Sets are compared in one order of all shingles, those of the fewest sets first. Linked sets share
+    so many that the first one in common is among the first few of each. Shingles of one set alone
+    come before all others and lead nowhere, so only the rest is sorted.
+    """
+    small = sets.where(F.size("small") > 0).select(F.col("set1").alias("a"), "small").dropDuplicates(["a"])
+    shingles = small.select("a", F.size("small").alias("n"), F.explode("small").alias("route"))
+    met = shingles.groupBy("route").agg(F.count("*").alias("sets")).where("sets > 1")
+    shared = shingles.join(met.hint("merge"), "route").groupBy("a").agg(F.max("n").alias("n"), F.sort_array(F.collect_list(F.struct("sets", "route"))).alias("found"))
+    needed = F.ceil(F.col("n") * percent / 100).cast("int")
+    first = F.slice("found", F.lit(1), F.greatest(F.size("found") - needed + 1, F.lit(0)))
+    return shared.select("a", F.explode(first.getField("route")).alias("route"))
+
+
 def _load(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
     """Replace the text by its set."""
     for batch in slices(batches, "text"):
@@ -159,10 +179,11 @@ def _search(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
 
-def _areas(members: DataFrame) -> DataFrame:
-    """Where each document that may have links is searched, in one short row.
+def _areas(members: DataFrame, turn: int = 0) -> DataFrame:
+    """Where each document (``node``, with ``n`` shingles) is searched with others of its ``component``.
 
-    Small components share an area; one of more than ``BLOCK`` shingles has its own, cut into blocks.
+    Small components share an area; one of more than ``BLOCK`` shingles has its own, cut into blocks
+    anew for each ``turn``.
     """
     members = members.where("node is not null").select("node", "n", "component")
     totals = members.groupBy("component").agg(F.sum("n").alias("total"))
@@ -174,7 +195,7 @@ def _areas(members: DataFrame) -> DataFrame:
         .select(
             F.col("node").alias("doc_id"),
             F.when(F.col("blocks") == 1, shared).otherwise(F.col("component").cast("string")).alias("area"),
-            F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block"),
+            F.pmod(F.xxhash64("node", F.lit(turn)), F.col("blocks")).cast("int").alias("block"),
             "blocks",
         )
     )
@@ -191,6 +212,40 @@ def _places() -> Column:
     )
 
 
+def _found(placed: DataFrame, percent: int) -> DataFrame:
+    """Links among the documents of each place (``doc_id``, ``shingles``, ``place``, ``side``)."""
+
+    def search(rows: pd.DataFrame) -> pd.DataFrame:
+        return _search(rows, percent)
+
+    # written first: search and contraction would each hold a Python worker
+    return stored(placed.groupBy("place").applyInPandas(search, "a long, b long"), "found-links")
+
+
+def _by_turns(sets: DataFrame, routes: DataFrame, percent: int) -> DataFrame:
+    """Links that connect the linked documents of crowded areas (``doc_id``, ``shingles``).
+
+    If every two blocks of an area met, copies of a document would grow with the area. Here each
+    document is in one place a turn, with others of one of its ``routes`` (``node``, ``n``, ``route``).
+    A route is settled when its documents were all in one place, or are connected by now, as those of
+    a large group of copies soon are. After ``TURNS``, documents are searched by each route left.
+    """
+    links = None
+    for turn in range(TURNS):
+        homes = routes.groupBy("node").agg(F.max("n").alias("n"), F.min_by("route", F.xxhash64("route", F.lit(turn))).alias("component"))
+        areas = stored(_areas(homes, turn).select("doc_id", F.concat_ws(" ", "area", "block").alias("place")), "search-areas")
+        found = _found(sets.join(areas, "doc_id").select("doc_id", "shingles", "place", F.lit(0).alias("side")), percent)
+        links = links.union(found) if links else found
+        groups = components(links).withColumnRenamed("node", "doc_id")
+        now = areas.join(groups, "doc_id", "left").select(F.col("doc_id").alias("node"), "place", F.coalesce("component", "doc_id").alias("group"))
+        left = routes.join(now, "node").groupBy("route").agg(F.expr("min(place) < max(place) and min(group) < max(group)").alias("open")).where("open")
+        routes = stored(routes.join(left.select("route"), "route").select("node", "n", "route"), "routes-left")
+        if routes.isEmpty():
+            return links
+    areas = stored(_areas(routes.withColumnRenamed("route", "component"), TURNS).distinct(), "search-areas")
+    return links.union(_found(sets.join(areas, "doc_id").select("doc_id", "shingles", F.inline(_places())), percent))
+
+
 def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> DataFrame:
     """Groups of documents (``doc_id``, ``text``) linked by the overlap of their word shingles.
 
@@ -205,22 +260,20 @@ def similar_documents(docs: DataFrame, words: int = 3, percent: int = 90) -> Dat
     classes = sets.where("n_shingles > 0").groupBy("set1", "set2").agg(F.min("doc_id").alias("node"), F.max("n_shingles").alias("n"))
     classes = stored(classes, "shingle-classes")
 
-    routed = sets.select(F.col("set1").alias("a"), F.explode("routes").alias("route"))
+    routed = sets.select(F.col("set1").alias("a"), F.explode("routes").alias("route")).union(_rare_routes(sets, percent))
     met = routed.groupBy("route").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
-    maybe = components(routed.join(met, "route").select("a", "b"))
-
-    areas = stored(_areas(classes.join(maybe.withColumnRenamed("node", "set1"), "set1")), "search-areas")
-    loaded = mapped(columns.join(areas.hint("merge"), "doc_id"), partial(_load, size=words), "doc_id long, area string, block int, blocks int, shingles binary")
-
-    def search(rows: pd.DataFrame) -> pd.DataFrame:
-        return _search(rows, percent)
-
-    found = (
-        loaded.select("doc_id", "shingles", F.inline(_places()))
-        .groupBy("place")
-        .applyInPandas(search, "a long, b long")
-    )
-    groups = components(stored(found, "found-links"))  # written first: search and contraction would each hold a Python worker
+    routes = stored(routed.join(met, "route").select("a", "b", "route").distinct(), "routes")
+    maybe = classes.join(components(routes.select("a", "b")).withColumnRenamed("node", "set1"), "set1")
+
+    areas = stored(_areas(maybe), "search-areas")
+    joined = columns.join(areas.hint("merge"), "doc_id")
+    loaded = stored(mapped(joined, partial(_load, size=words), "doc_id long, area string, block int, blocks int, shingles binary"), "searched-sets")
+    links = _found(loaded.where("blocks = 1").select("doc_id", "shingles", F.col("area").alias("place"), F.lit(0).alias("side")), percent)
+    crowded = areas.where("blocks > 1").select(F.col("doc_id").alias("node"))
+    if not crowded.isEmpty():
+        own = classes.join(crowded, "node").select(F.col("set1").alias("a"), "node", "n")
+        links = links.union(_by_turns(loaded.where("blocks > 1").select("doc_id", "shingles"), routes.join(own, "a").select("node", "n", "route"), percent))
+    groups = components(links)
     return (
         sets.select("doc_id", "n_shingles", "set1", "set2")
         .join(classes, ["set1", "set2"], "left")

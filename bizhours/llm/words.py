@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 
 STEP = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 BACK = pow(STEP, -1, 1 << 64)
-PIECE = 1 << 20  # bytes of text hashed at once
+SLICE = 1 << 20  # bytes of text in a batch
+PIECE = 1 << 18  # bytes of text hashed at once, few enough for a processor's cache
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -82,7 +83,7 @@ def word_hashes(texts: pa.Array, plain: bool = False) -> tuple[np.ndarray, np.nd
     return mix(found), starts
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = PIECE) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of at most ``size`` bytes of text, one row at least."""
     for batch in batches:
         _, offsets = utf8(batch.column(column))

@@ -118,6 +118,22 @@ def test_large_components_are_searched_without_a_broadcast_of_documents(spark, m
     assert one_of_each_group(docs, found).count() == len({component for _, component in groups_by_hand(texts, 3, 90).values()})
 
 
+def test_copies_to_search_do_not_grow_with_a_group(spark, monkeypatch):
+    searched = []
+
+    def count(rows, percent, found=shingle_join._found):
+        searched.append(rows.count())
+        return found(rows, percent)
+
+    monkeypatch.setattr(shingle_join, "BLOCK", 2000)
+    monkeypatch.setattr(shingle_join, "_found", count)
+    one = prose(60, 200)
+    texts = [(i, " ".join(one[:i] + ["other"] + one[i + 1 :])) for i in range(150)]  # 15 blocks
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(table(spark, texts), 3, 90).collect()}
+    assert found == groups_by_hand(texts, 3, 90)
+    assert sum(searched) <= 4 * len(texts)
+
+
 def test_one_document_of_each_group_stays(spark):
     same = " ".join(prose(1, 80))
     docs = table(spark, [(3, same), (2, same + " more"), (2, same + " more"), (9, "else"), (None, same), (4, None)])
