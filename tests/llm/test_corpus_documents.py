@@ -134,6 +134,21 @@ def test_copies_to_search_do_not_grow_with_a_group(spark, monkeypatch):
     assert sum(searched) <= 4 * len(texts)
 
 
+def test_short_texts_with_a_common_phrase_are_not_searched(spark, monkeypatch):
+    searched = []
+
+    def count(rows, percent, found=shingle_join._found):
+        searched.append(rows.count())
+        return found(rows, percent)
+
+    monkeypatch.setattr(shingle_join, "_found", count)
+    phrase = prose(70, 20)
+    texts = [(i, " ".join(phrase + prose(71 + i, 40))) for i in range(100)] + [(200, " ".join(phrase + prose(71, 40) + ["more"]))]
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_documents(table(spark, texts), 3, 90).collect()}
+    assert found == groups_by_hand(texts, 3, 90)
+    assert searched == [2]
+
+
 def test_one_document_of_each_group_stays(spark):
     same = " ".join(prose(1, 80))
     docs = table(spark, [(3, same), (2, same + " more"), (2, same + " more"), (9, "else"), (None, same), (4, None)])
