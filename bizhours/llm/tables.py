@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bizhours.sinks.storage import fresh_dir
 
-BATCH = "8m"  # rows handed to Python at once
+BATCH = "2m"  # rows handed to Python at once
 
 
 def mapped(df: DataFrame, function: Callable, schema) -> DataFrame:

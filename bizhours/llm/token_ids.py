@@ -21,6 +21,7 @@ from array import array
 from collections.abc import Iterator
 from functools import partial
 from itertools import groupby
+from string import punctuation
 from unicodedata import is_normalized
 
 import numpy as np
@@ -33,7 +34,8 @@ from bizhours.llm.words import slices
 from bizhours.llm.tables import mapped
 
 FILES = "part int, chunk int, before long, n_ids long, doc_ids binary, lengths binary, words binary, blocks binary"
-KNOWN = 200_000  # words whose ids a task remembers
+KNOWN = 300_000  # words whose ids a task remembers to its end, those it meets first
+RECENT = 50_000  # words it remembers for a while after that
 LONGEST = 64  # bytes of such a word
 FILE = 1 << 25  # bytes of text in a file, about
 MOST = 20_000  # files; with more text, they are larger
@@ -44,7 +46,7 @@ class Encoder:
     """Ids of texts as little-endian 32-bit integers.
 
     A tokenizer that drops white space gives a word the same ids wherever it stands. Texts are
-    then put together from words, each of which is encoded once in ``KNOWN`` different ones.
+    then put together from words, of which the frequent ones are encoded once.
     """
 
     def __init__(self, path: str):
@@ -61,8 +63,6 @@ class Encoder:
         lowered = text.encode().lower()  # of bytes: ASCII only
         if self.words is None or any(token in lowered for token in self.special):  # which count in their own case only
             return encode(self.tokenizer, text)
-        if len(self.words) > KNOWN:
-            self.words.clear()
         return b"".join(map(self.words.__getitem__, lowered.split()))
 
 
@@ -71,10 +71,17 @@ def encode(tokenizer, text: str) -> bytes:
 
 
 class _Words(dict):
-    """Ids by word, encoded when first asked for."""
+    """Ids by word, encoded when first asked for.
+
+    Frequent words come early in any text, so the first ``KNOWN`` stay. Marks at the end of a word are
+    looked up apart from it.
+    """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
+        self.recent: dict[bytes, bytes] = {}
+        # after a letter, these begin a token of their own
+        self.marks = "".join(c for c in punctuation if encode(tokenizer, "ab" + c) == encode(tokenizer, "ab") + encode(tokenizer, c)).encode()
         # byte-level models spell a word with one printable character for each byte
         printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
         self.spelling = dict(zip([c for c in range(256) if c not in printable], range(256, 512), strict=False))
@@ -85,14 +92,23 @@ class _Words(dict):
         return array("I", [token.id for token in self.tokenizer.model.tokenize(spelled)]).tobytes()
 
     def __missing__(self, key: bytes) -> bytes:
-        if key[-1:] in (b".", b",") and key[-2:-1].isalpha():
-            ids = self[key[:-1]] + self[key[-1:]]  # a mark after a letter is a token of its own
-        else:
-            word = key.decode()
-            plain = self.by_model and word.isalpha() and word.islower() and is_normalized("NFC", word)
-            ids = self._ask_model(word) if plain else encode(self.tokenizer, word)
+        if key in self.recent:
+            return self.recent[key]
+        word, marks = key.decode(), len(key) - len(key.rstrip(self.marks))
+        if 0 < marks < len(key) and word[-marks - 1].isalpha():
+            ids = self[key[:-marks]] + self[key[-marks:]]
+            if len(self) < KNOWN:
+                self[key] = ids
+            return ids
+        plain = self.by_model and word.isalpha() and word.islower() and is_normalized("NFC", word)
+        ids = self._ask_model(word) if plain else encode(self.tokenizer, word)
         if len(key) <= LONGEST:
-            self[key] = ids
+            if len(self) < KNOWN:
+                self[key] = ids
+            else:
+                if len(self.recent) >= RECENT:
+                    self.recent.clear()
+                self.recent[key] = ids
         return ids
 
 

@@ -269,6 +269,28 @@ def test_token_files_hold_every_id(spark, tmp_path, monkeypatch, file_bytes):
         assert sorted((r.doc_id, r.start, r.n_tokens, zlib.crc32(r.ids)) for r in rows) == want
 
 
+def test_frequent_words_are_encoded_once(monkeypatch):
+    pytest.importorskip("tokenizers")
+    import os
+
+    from bizhours.llm import token_ids
+
+    folder = os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        pytest.skip("no tokenizer files")
+    asked, ask = [], token_ids._Words._ask_model
+    monkeypatch.setattr(token_ids._Words, "_ask_model", lambda self, word: asked.append(word) or ask(self, word))
+    monkeypatch.setattr(token_ids, "KNOWN", 40)
+    monkeypatch.setattr(token_ids, "RECENT", 10, raising=False)
+    encoder, draw = token_ids.Encoder(os.path.join(folder, "word_bpe_49k.json")), random.Random(8)
+    asked.clear()
+    for _ in range(300):
+        rare = "".join(draw.choices("abcdeiou\u00e9", k=9))
+        text = f"often {rare}, often!? ({rare}'s) {rare}'... it's. often_ {rare}7;"
+        assert encoder.encode(text) == token_ids.encode(encoder.tokenizer, text)
+    assert asked.count("often") == 1
+
+
 # Languages
 
 
